@@ -354,3 +354,33 @@ def approx_value_decile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = (fact.where(F.col("client_id").isNotNull()).groupBy("client_id")
               .agg(F.sum("amount").alias("total_value")))
     return approx.approx_value_decile_bounds(totals)
+
+
+# --- feeds, build and export ------------------------------------------------------
+
+def label_feed_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label feed as a flat (transaction_id, is_fraud 0/1) CSV folder."""
+    from cardlens.operators.staging import label_flags
+    from cardlens.sources.exports import export_label_flags
+    m = _model(spark, data_dir)
+    return export_label_flags(spark, label_flags(m.raw("fraud_labels")),
+                              job_path(spark, data_dir, "exports", "fraud_labels_csv"))
+
+
+def mcc_feed_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant-code lookup as a flat CSV folder sorted by code as text."""
+    from cardlens.sources.exports import export_mcc_lookup
+    return export_mcc_lookup(spark, _model(spark, data_dir).mcc,
+                             job_path(spark, data_dir, "exports", "mcc_codes_csv"))
+
+
+def model_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlens.plans.build import rebuild_model
+    return rebuild_model(spark, data_dir, job_path(spark, data_dir, "build"))
+
+
+def exported_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlens.plans.build import audit_exported_model, rebuild_model
+    out = job_path(spark, data_dir, "build")
+    rebuild_model(spark, data_dir, out)
+    return audit_exported_model(spark, out)
