@@ -384,3 +384,56 @@ def exported_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_path(spark, data_dir, "build")
     rebuild_model(spark, data_dir, out)
     return audit_exported_model(spark, out)
+
+
+# --- streaming ----------------------------------------------------------------------
+
+_STREAM_STATE_VERSION = "v1"
+
+
+def _feed_stream(data_dir: str) -> str:
+    """The transaction feed of ``data_dir`` as a stream source."""
+    return f"{data_dir.rstrip('/')}::card_transactions.parquet"
+
+
+def _stream_paths(spark, data_dir, name):
+    base = job_path(spark, data_dir, "streams", _STREAM_STATE_VERSION, name)
+    return base + "/table", base + "/checkpoint"
+
+
+def streaming_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlens.sources.raw import feed_path
+    from cardlens.streaming import jobs as streams
+    table, ckpt = _stream_paths(spark, data_dir, "fact_append")
+    return streams.append_fact(spark, _feed_stream(data_dir),
+                               feed_path(data_dir, "fraud_labels"), table, ckpt)
+
+
+def streaming_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlens.sources.raw import feed_path
+    from cardlens.streaming import jobs as streams
+    table, ckpt = _stream_paths(spark, data_dir, "monthly_trend")
+    return streams.monthly_totals(spark, _feed_stream(data_dir), table, ckpt)
+
+
+def streaming_channel_daily_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlens.sources.raw import feed_path
+    from cardlens.streaming import jobs as streams
+    table, ckpt = _stream_paths(spark, data_dir, "channel_daily_fraud")
+    return streams.channel_daily_fraud(spark, _feed_stream(data_dir),
+                                       feed_path(data_dir, "fraud_labels"), table, ckpt)
+
+
+def streaming_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlens.sources.raw import feed_path
+    from cardlens.streaming import jobs as streams
+    table, ckpt = _stream_paths(spark, data_dir, "customer_totals")
+    return streams.customer_totals(spark, _feed_stream(data_dir),
+                                   feed_path(data_dir, "fraud_labels"), table, ckpt)
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlens.sources.raw import feed_path
+    from cardlens.streaming import late_arrivals
+    delays = late_arrivals.arrival_delays(spark, feed_path(data_dir, "card_transactions"))
+    return late_arrivals.late_arrival_report(delays)
