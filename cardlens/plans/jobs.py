@@ -437,3 +437,14 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardlens.streaming import late_arrivals
     delays = late_arrivals.arrival_delays(spark, feed_path(data_dir, "card_transactions"))
     return late_arrivals.late_arrival_report(delays)
+
+
+# --- scoring ------------------------------------------------------------------------
+
+def fraud_score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlens.operators import scoring
+    m = _model(spark, data_dir)
+    enriched = star_join(m.fact, m.dims, scoring.ENRICHMENT)
+    return scoring.fraud_score_unlabelled(
+        enriched, job_path(spark, data_dir, "scores", "fraud_score_unlabelled"),
+        model_path=job_path(spark, data_dir, "models", "fraud_gbt"))
