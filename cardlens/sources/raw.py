@@ -70,6 +70,11 @@ CSV_OPTIONS = {
 }
 
 
+# Marker the reader substitutes for a quoted empty field, so an empty text
+# ("") stays distinct from NULL (an empty unquoted field).
+_EMPTY_TEXT = "\u0000"
+
+
 def read_csv_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a header CSV feed, binding columns by header name.
 
@@ -89,9 +94,16 @@ def read_csv_feed(spark: SparkSession, path: str, schema: StructType) -> DataFra
     df = (spark.read.options(**CSV_OPTIONS)
           .option("mode", "FAILFAST")
           .option("enforceSchema", "false")
+          .option("emptyValue", _EMPTY_TEXT)
           .schema(ordered)
           .csv(path))
-    return df.select(*[F.col(f.name) for f in schema.fields])
+
+    def restore(f):
+        c = F.col(f.name)
+        if isinstance(f.dataType, StringType):
+            c = F.when(c == F.lit(_EMPTY_TEXT), F.lit("")).otherwise(c)
+        return c.alias(f.name)
+    return df.select(*[restore(f) for f in schema.fields])
 
 
 def write_csv_feed(df: DataFrame, path: str) -> None:
