@@ -80,8 +80,16 @@ def top_decile_share(customers: DataFrame) -> DataFrame:
             .agg(F.round(F.sum(pct), 1).cast("double").alias("top_decile_pct")))
 
 
-def top_decile_value_ratio(customers: DataFrame) -> DataFrame:
-    """Value of decile 1 over all customer value, as an unrounded fraction."""
+def top_decile_value_ratio(customers: DataFrame, customer_dim: DataFrame | None = None,
+                           where=None) -> DataFrame:
+    """Value of decile 1 over all customer value, as an unrounded fraction.
+
+    Only customer attributes can filter it (``where`` over ``customer_dim``
+    columns); deciles are those of all customers and are never re-ranked.
+    """
+    if where is not None:
+        chosen = customer_dim.where(where).select("client_id")
+        customers = customers.join(chosen, "client_id", "left_semi")
     return customers.agg(
         ratio(F.sum(F.when(F.col("value_decile") == 1, F.col("total_value"))),
               F.sum("total_value")).alias("top_decile_value_ratio"))

@@ -86,3 +86,67 @@ class StarModel:
     def dimension_tables(self) -> dict[str, DataFrame]:
         return {"dim_customer": self.dim_customer, "dim_card": self.dim_card,
                 "dim_mcc": self.dim_mcc, "dim_date": self.dim_date}
+
+
+class BuiltModel(StarModel):
+    """The star read back from a finished ``model_rebuild`` output folder.
+
+    Reports over a built model scan the written ZSTD fact and dimensions
+    instead of re-running staging and the label join, which is how a
+    scheduled build and many report runs share one expensive pass.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, build_dir: str, **kwargs):
+        super().__init__(spark, data_dir, **kwargs)
+        self.build_dir = build_dir.rstrip("/")
+
+    def _table(self, layer: str, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.build_dir}/{layer}/{name}")
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return self._table("staging", "transactions")
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return self._table("staging", "users")
+
+    @cached_property
+    def cards(self) -> DataFrame:
+        return self._table("staging", "cards")
+
+    @cached_property
+    def mcc(self) -> DataFrame:
+        return self._table("staging", "mcc")
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        return self._table("staging", "fraud_labels")
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return self._table("model", "dim_customer")
+
+    @cached_property
+    def dim_card(self) -> DataFrame:
+        return self._table("model", "dim_card")
+
+    @cached_property
+    def dim_mcc(self) -> DataFrame:
+        return self._table("model", "dim_mcc")
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return self._table("model", "dim_date")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self._table("model", "fact_transactions")
+
+    @cached_property
+    def customer_value(self) -> DataFrame:
+        return self._table("model", "customer_value")
+
+    @cached_property
+    def monthly_trend(self) -> DataFrame:
+        return self._table("model", "monthly_trend")
