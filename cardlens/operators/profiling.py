@@ -15,44 +15,74 @@ def _as_text(c, dtype):
     return c.cast("string")
 
 
-def column_profile(table_name: str, df: DataFrame) -> DataFrame:
-    """One row per column: NULLs, distinct values, range, unique/constant flags.
+def _identity_text(c, dtype):
+    """Text that is equal exactly when the values are equal (for distinct
+    counting across columns of different types)."""
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return (F.when(F.isnan(c), F.lit("NaN")).when(c == 0, F.lit("0"))
+                .otherwise(c.cast("string")))
+    return c.cast("string")
 
-    All columns are profiled in a single aggregation (one scan); min and max
-    use each column's own order and are written as text afterwards, and are
-    left NULL for floating-point columns.
+
+def _distinct_counts(table_name: str, df: DataFrame) -> DataFrame:
+    """(table_name, column_name, distinct non-NULL values) for every column.
+
+    The columns are stacked into (column, value) pairs and deduplicated with
+    one hash aggregation (partial per task, so a column with few values
+    shuffles few rows), then counted per column.
     """
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
+                               _identity_text(F.col(f.name), f.dataType).alias("value"))
+                      for f in df.schema.fields])
+    stacked = df.select(F.inline(pairs)).where(F.col("value").isNotNull())
+    return (stacked.select("column_name", "value").distinct()
+            .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+            .select(F.lit(table_name).alias("table_name"), "column_name", "distinct_count"))
+
+
+def _column_stats(table_name: str, df: DataFrame) -> DataFrame:
+    """Rows, non-NULL count, min and max of every column in one pass."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for f in df.schema.fields:
         c = F.col(f.name)
-        aggs += [F.count(c).alias(f"{f.name}__n"),
-                 F.count_distinct(c).alias(f"{f.name}__d")]
+        aggs.append(F.count(c).alias(f"{f.name}__n"))
         if not isinstance(f.dataType, (DoubleType, FloatType)):
-            aggs += [F.min(c).alias(f"{f.name}__min"), F.max(c).alias(f"{f.name}__max")]
+            aggs += [_as_text(F.min(c), f.dataType).alias(f"{f.name}__min"),
+                     _as_text(F.max(c), f.dataType).alias(f"{f.name}__max")]
     g = df.agg(*aggs)
     structs = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, (DoubleType, FloatType)):
-            lo = hi = F.lit(None).cast("string")
-        else:
-            lo = _as_text(F.col(f"{f.name}__min"), f.dataType)
-            hi = _as_text(F.col(f.name + "__max"), f.dataType)
-        nulls = F.col("_rows") - F.col(f"{f.name}__n")
-        distinct = F.col(f"{f.name}__d")
+        floating = isinstance(f.dataType, (DoubleType, FloatType))
+        lo = F.lit(None).cast("string") if floating else F.col(f"{f.name}__min")
+        hi = F.lit(None).cast("string") if floating else F.col(f"{f.name}__max")
         structs.append(F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(f.name).alias("column_name"),
+            F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
             F.col("_rows").alias("row_count"),
-            nulls.alias("null_count"),
-            ratio(nulls, F.col("_rows")).alias("null_share"),
-            distinct.alias("distinct_count"),
-            ((nulls == 0) & (distinct == F.col("_rows"))).alias("is_unique"),
-            (distinct <= 1).alias("is_constant"),
-            lo.alias("min_value"),
-            hi.alias("max_value")))
+            (F.col("_rows") - F.col(f"{f.name}__n")).alias("null_count"),
+            lo.alias("min_value"), hi.alias("max_value")))
     return g.select(F.inline(F.array(*structs)))
 
 
+def column_profile(table_name: str, df: DataFrame) -> DataFrame:
+    """One row per column: NULLs, distinct values, range, unique/constant flags.
+
+    min and max use each column's own order (numbers by value, text by code
+    point, timestamps by time) and are written as text afterwards; they are
+    left NULL for floating-point columns.
+    """
+    stats = _column_stats(table_name, df)
+    distinct = _distinct_counts(table_name, df)
+    joined = stats.join(distinct, ["table_name", "column_name"], "left")
+    d = F.coalesce(F.col("distinct_count"), F.lit(0))
+    return joined.select(
+        "table_name", "column_name", "row_count", "null_count",
+        ratio(F.col("null_count"), F.col("row_count")).alias("null_share"),
+        d.alias("distinct_count"),
+        ((F.col("null_count") == 0) & (d == F.col("row_count"))).alias("is_unique"),
+        (d <= 1).alias("is_constant"),
+        "min_value", "max_value")
+
+
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in tables.items():
