@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.session import work_root
+
 _ROW_BITS = 33
 
 
@@ -24,8 +26,7 @@ def global_row_number(df: DataFrame, order: list[Column], rank_col: str = "row_n
     is deterministic.  The sorted rows are checkpointed once, so positions do
     not change if a lost partition is recomputed.
     """
-    spark = df.sparkSession
-    spark.sparkContext.getCheckpointDir() or _require_checkpoint_dir(spark)
+    work_root(df.sparkSession)
     positioned = (df.orderBy(*order)
                   .withColumn("_pos", F.monotonically_increasing_id())
                   .checkpoint(eager=True))
@@ -46,11 +47,6 @@ def global_row_number(df: DataFrame, order: list[Column], rank_col: str = "row_n
     return ranked
 
 
-def _require_checkpoint_dir(spark):
-    from cardlens.session import work_root
-    work_root(spark)
-
-
 def ntile_of(rank: Column, total: Column, buckets: int) -> Column:
     """Bucket 1..buckets of a 1-based position among ``total`` rows, with the
     same cut as SQL NTILE: consecutive buckets whose sizes differ by at most

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cardlens.functions.parsing import MONEY, ratio
+from cardlens.functions.parsing import MONEY, ratio, rounded_ratio
 
 
 def _count_row(df: DataFrame, name: str) -> DataFrame:
@@ -63,7 +63,6 @@ def fact_fanout_check(fact: DataFrame, transactions: DataFrame,
 
 
 def label_coverage(fact: DataFrame) -> DataFrame:
-    from cardlens.functions.parsing import rounded_ratio
     g = fact.agg(F.count("is_fraud").alias("labelled"),
                  F.count_if(F.col("is_fraud")).alias("fraud_yes"))
     return g.select("labelled", "fraud_yes",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.parsing import ratio
 from cardlens.operators.fact import star_join
-from cardlens.operators.measures import aggregate_measures
+from cardlens.operators.measures import aggregate_measures, measure_parts, measure_projection
 
 
 FRAUD_MEASURES = ("txn_count", "labelled_txns", "fraud_txns", "fraud_rate",
@@ -57,7 +57,6 @@ def fraud_by_mcc_group(fact: DataFrame, dims) -> DataFrame:
 
 def fraud_by_card(fact: DataFrame, dims) -> DataFrame:
     rows = star_join(fact, dims, ["card_brand", "card_type"])
-    from cardlens.operators.measures import measure_parts, measure_projection
     g = (rows.groupingSets([["card_brand", "card_type"], ["card_brand"], ["card_type"]],
                            "card_brand", "card_type")
          .agg(*measure_parts(FRAUD_MEASURES),
@@ -94,7 +93,6 @@ def segment_value_rollup(fact: DataFrame, dims) -> DataFrame:
 
     The distinct customer count is recomputed at each grain, never summed.
     """
-    from cardlens.operators.measures import measure_parts, measure_projection
     rows = star_join(fact, dims, list(BANDS))
     flags = [F.grouping(b).alias(f"_g_{b}") for b in BANDS]
     g = rows.cube(*BANDS).agg(*measure_parts(VALUE_MEASURES), *flags)
@@ -169,3 +167,50 @@ def portfolio_kpis(portfolio: DataFrame, top_decile_ratio: DataFrame) -> DataFra
     """The six headline KPIs: two one-row frames side by side."""
     return portfolio.select("total_value", "avg_txn_value", "txns_per_customer",
                             "fraud_rate", "fraud_exposure").crossJoin(top_decile_ratio)
+
+
+# Card-age bands on account tenure in years: (upper bound exclusive, label).
+TENURE_BANDS = [(1, "under 1 year"), (3, "1-3 years"), (5, "3-5 years"), (10, "5-10 years")]
+TENURE_OTHER = "10 years or more"
+
+
+def tenure_band(years: Column) -> Column:
+    expr = None
+    for bound, label in TENURE_BANDS:
+        cond = years < F.lit(bound)
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return F.when(years.isNull(), F.lit(None)).otherwise(expr.otherwise(TENURE_OTHER))
+
+
+def fraud_by_card_tenure(fact: DataFrame, card_dim: DataFrame) -> DataFrame:
+    """Question 2 by card age and chip: fraud rate and exposure per account
+    tenure band and chip flag.  Cards missing from the card table, or with
+    no opening date, fall in the NULL band."""
+    cards = card_dim.select("card_id", tenure_band(F.col("account_tenure_years"))
+                            .alias("tenure_band"), "has_chip")
+    rows = fact.join(cards, "card_id", "left")
+    g = aggregate_measures(rows, ["tenure_band", "has_chip"], FRAUD_MEASURES)
+    return g.select("tenure_band", "has_chip", *FRAUD_MEASURES,
+                    share_of_all("fraud_exposure").alias("exposure_share"))
+
+
+# Recency bands on days since the last transaction at the snapshot.
+RECENCY_BANDS = [(31, "0-30 days"), (91, "31-90 days"), (366, "91-365 days")]
+RECENCY_OTHER = "over 365 days"
+
+
+def customer_recency_segments(customers: DataFrame) -> DataFrame:
+    """Retention view: active customers per recency band with their value,
+    share of all value and how many of them sit in the top value decile."""
+    expr = None
+    for bound, label in RECENCY_BANDS:
+        cond = F.col("recency_days") < F.lit(bound)
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    band = expr.otherwise(RECENCY_OTHER)
+    g = (customers.groupBy(band.alias("recency_band"))
+         .agg(F.count(F.lit(1)).alias("customers"),
+              F.sum("total_value").cast("decimal(22,2)").alias("total_value"),
+              F.sum("txn_count").alias("txn_count"),
+              F.count_if(F.col("value_decile") == 1).alias("top_decile_customers")))
+    return g.select("recency_band", "customers", "total_value", "txn_count",
+                    share_of_all("total_value").alias("value_share"), "top_decile_customers")

@@ -448,3 +448,14 @@ def fraud_score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.fraud_score_unlabelled(
         enriched, job_path(spark, data_dir, "scores", "fraud_score_unlabelled"),
         model_path=job_path(spark, data_dir, "models", "fraud_gbt"))
+
+
+# --- further reports ---------------------------------------------------------------
+
+def fraud_by_card_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _model(spark, data_dir)
+    return reports.fraud_by_card_tenure(m.fact, m.dim_card)
+
+
+def customer_recency_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_recency_segments(_model(spark, data_dir).customer_value)

@@ -16,26 +16,34 @@ repeats, the member that comes last wins.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger("cardlens")
+
 # One member of the label object: a quoted decimal key, then a JSON string
 # (escapes allowed) or null.
 LABEL_MEMBER = r'"([0-9]+)"\s*:\s*("(?:[^"\\]|\\.)*"|null)'
 
 
-def read_label_object(spark: SparkSession, path: str) -> DataFrame:
+def read_label_object(spark: SparkSession, path: str, report: bool = False) -> DataFrame:
     """(transaction_id, is_fraud 0/1) per member; repeated keys are kept.
 
     is_fraud is 1 exactly when the value is the JSON string "Yes"; any other
-    string and null give 0.
+    string and null give 0.  With ``report`` the number of entries read is
+    logged (one extra pass over the file).
     """
     pieces = spark.read.text(path, lineSep=",")
     key = F.regexp_extract("value", LABEL_MEMBER, 1)
     value = F.regexp_extract("value", LABEL_MEMBER, 2)
-    return (pieces.where(key != "")
+    rows = (pieces.where(key != "")
             .select(key.cast("long").alias("transaction_id"),
                     (value == F.lit('"Yes"')).cast("int").alias("is_fraud")))
+    if report:
+        log.info("label feed %s: %d entries read", path, rows.count())
+    return rows
 
 
 def read_mcc_object(spark: SparkSession, path: str) -> DataFrame:
