@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.bands import mcc_group
 from cardlens.functions.parsing import money
+from cardlens.session import work_root
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 100_000
@@ -70,8 +71,12 @@ def approx_value_decile_bounds(per_customer_totals: DataFrame) -> DataFrame:
     bounds come from one mergeable quantile summary over all customers, so
     no global sort of customers is needed.
     """
-    n = per_customer_totals.count()
     spark = per_customer_totals.sparkSession
+    # Materialise the per-customer totals once: the count and the sketch
+    # then read them instead of aggregating the fact twice.
+    work_root(spark)
+    per_customer_totals = per_customer_totals.checkpoint(eager=True)
+    n = per_customer_totals.count()
     if n == 0:
         return spark.createDataFrame([], "value_decile bigint, lower_bound decimal(22,2)")
     cuts = decile_cut_fractions(n)

@@ -23,6 +23,9 @@ from cardlens.schemas import RAW_TRANSACTIONS
 from cardlens.sources.raw import check_schema
 
 BLOCK_ROWS = 1 << 16
+# At most this many blocks: the ordered scan over block maxima runs in one
+# task, so its size is capped; blocks grow instead as the feed grows.
+MAX_BLOCKS = 1 << 20
 
 # Delay classes, in order: (upper bound in seconds exclusive, label).
 DELAY_CLASSES = [(1, "on time"), (3600, "under 1 hour"), (86400, "1 to 24 hours"),
@@ -34,6 +37,8 @@ def arrival_delays(spark: SparkSession, source: str, block_rows: int = BLOCK_ROW
     """Every delivered row with its arrival progress and delay in seconds."""
     raw = spark.read.parquet(source)
     check_schema(raw.schema, RAW_TRANSACTIONS, source)
+    # Parquet row counts come from the file footers, not a data scan.
+    block_rows = max(block_rows, -(-raw.count() // MAX_BLOCKS))
     rows = raw.select(
         "id", "date", channel(F.col("use_chip")).alias("channel"),
         money(F.col("amount")).alias("amount"),
@@ -52,8 +57,8 @@ def arrival_delays(spark: SparkSession, source: str, block_rows: int = BLOCK_ROW
     progressed = (rows.withColumn("_inside", F.max("date").over(within))
                   .join(carried, block_key, "left"))
     progress = F.greatest(F.col("_carried"), F.col("_inside"))
-    delay = F.unix_timestamp(progress.cast("timestamp")) - F.unix_timestamp(
-        F.col("date").cast("timestamp"))
+    # Zone-free difference: both sides are local timestamps without a zone.
+    delay = F.timestamp_diff("SECOND", F.col("date"), progress)
     return progressed.select(
         F.col("id").alias("transaction_id"), F.col("date").alias("transaction_ts"),
         "channel", "amount", progress.alias("progress_ts"),
