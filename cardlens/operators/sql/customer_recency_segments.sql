@@ -1,6 +1,6 @@
 -- customer_recency_segments: reference result over the raw feeds, used to test the Spark job.
 SELECT recency_band, count(*) AS customers, CAST(sum(total_value) AS DECIMAL(22,2)) AS total_value,
-       sum(txn_count) AS txn_count,
+       CAST(sum(txn_count) AS BIGINT) AS txn_count,
        CAST(sum(total_value) AS DOUBLE) / NULLIF(CAST(sum(sum(total_value)) OVER () AS DOUBLE), 0)
          AS value_share,
        count(*) FILTER (WHERE value_decile = 1) AS top_decile_customers

@@ -1,5 +1,7 @@
 -- exported_model_audit: reference result over the raw feeds, used to test the Spark job.
-SELECT * FROM (VALUES
+SELECT table_name, row_count, CAST(column_count AS BIGINT) AS column_count,
+       CAST(sensitive_columns AS BIGINT) AS sensitive_columns
+FROM (VALUES
   ('fact_transactions', (SELECT count(*) FROM fact_transactions), 13, 0),
   ('dim_customer', (SELECT count(*) FROM dim_customer), 11, 0),
   ('dim_card', (SELECT count(*) FROM dim_card), 10, 0),
