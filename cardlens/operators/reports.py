@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.parsing import ratio
-from cardlens.operators.fact import star_join
-from cardlens.operators.measures import aggregate_measures, measure_parts, measure_projection
+from cardlens.operators.measures import (aggregate_measures, measure_parts,
+                                         measure_projection, preaggregated_rows)
 
 
 FRAUD_MEASURES = ("txn_count", "labelled_txns", "fraud_txns", "fraud_rate",
@@ -47,8 +47,8 @@ def fraud_by_channel(fact: DataFrame) -> DataFrame:
 
 
 def fraud_by_mcc_group(fact: DataFrame, dims) -> DataFrame:
-    rows = star_join(fact, dims, ["mcc_group"])
-    g = aggregate_measures(rows, ["mcc_group"], ("total_value", *FRAUD_MEASURES))
+    rows = preaggregated_rows(fact, dims, ["mcc_group"])
+    g = aggregate_measures(rows, ["mcc_group"], ("total_value", *FRAUD_MEASURES), True)
     portfolio_rate = ratio(F.sum("fraud_txns").over(all_groups()),
                            F.sum("labelled_txns").over(all_groups()))
     return g.select("mcc_group", "total_value", *FRAUD_MEASURES,
@@ -56,10 +56,10 @@ def fraud_by_mcc_group(fact: DataFrame, dims) -> DataFrame:
 
 
 def fraud_by_card(fact: DataFrame, dims) -> DataFrame:
-    rows = star_join(fact, dims, ["card_brand", "card_type"])
+    rows = preaggregated_rows(fact, dims, ["card_brand", "card_type"])
     g = (rows.groupingSets([["card_brand", "card_type"], ["card_brand"], ["card_type"]],
                            "card_brand", "card_type")
-         .agg(*measure_parts(FRAUD_MEASURES),
+         .agg(*measure_parts(FRAUD_MEASURES, preaggregated=True),
               F.grouping("card_brand").alias("_gb"), F.grouping("card_type").alias("_gt")))
     grouped_by = (F.when((F.col("_gb") == 0) & (F.col("_gt") == 0), "card_brand,card_type")
                   .when(F.col("_gb") == 0, "card_brand").otherwise("card_type"))
@@ -68,8 +68,8 @@ def fraud_by_card(fact: DataFrame, dims) -> DataFrame:
 
 
 def fraud_by_age_band(fact: DataFrame, dims) -> DataFrame:
-    rows = star_join(fact, dims, ["age_band"])
-    g = aggregate_measures(rows, ["age_band"], FRAUD_MEASURES)
+    rows = preaggregated_rows(fact, dims, ["age_band"])
+    g = aggregate_measures(rows, ["age_band"], FRAUD_MEASURES, preaggregated=True)
     return g.select("age_band", *FRAUD_MEASURES,
                     share_of_all("fraud_exposure").alias("exposure_share"))
 
@@ -82,8 +82,8 @@ def monthly_fraud_trend(fact: DataFrame) -> DataFrame:
 
 
 def segment_value(fact: DataFrame, dims) -> DataFrame:
-    rows = star_join(fact, dims, list(BANDS))
-    g = aggregate_measures(rows, list(BANDS), VALUE_MEASURES)
+    rows = preaggregated_rows(fact, dims, BANDS)
+    g = aggregate_measures(rows, list(BANDS), VALUE_MEASURES, preaggregated=True)
     return g.select(*BANDS, *VALUE_MEASURES,
                     share_of_all("total_value").alias("value_share"))
 
@@ -93,9 +93,9 @@ def segment_value_rollup(fact: DataFrame, dims) -> DataFrame:
 
     The distinct customer count is recomputed at each grain, never summed.
     """
-    rows = star_join(fact, dims, list(BANDS))
+    rows = preaggregated_rows(fact, dims, BANDS)
     flags = [F.grouping(b).alias(f"_g_{b}") for b in BANDS]
-    g = rows.cube(*BANDS).agg(*measure_parts(VALUE_MEASURES), *flags)
+    g = rows.cube(*BANDS).agg(*measure_parts(VALUE_MEASURES, preaggregated=True), *flags)
     names = [F.when(F.col(f"_g_{b}") == 0, F.lit(b)) for b in BANDS]
     grouped_by = F.concat_ws(",", *names)
     grand = F.sum(F.when(grouped_by == "", F.col("total_value"))).over(all_groups())
@@ -115,9 +115,9 @@ def segment_drillthrough(customers: DataFrame, customer_dim: DataFrame,
 
 
 def value_risk_overlap(fact: DataFrame, dims) -> DataFrame:
-    rows = star_join(fact, dims, ["age_band", "income_band"])
+    rows = preaggregated_rows(fact, dims, ["age_band", "income_band"])
     g = aggregate_measures(rows, ["age_band", "income_band"],
-                           ("total_value", "fraud_rate", "fraud_exposure"))
+                           ("total_value", "fraud_rate", "fraud_exposure"), preaggregated=True)
     by_value = Window.orderBy(F.col("total_value").desc_nulls_last())
     by_exposure = Window.orderBy(F.col("fraud_exposure").desc_nulls_last())
     return g.select(
@@ -188,8 +188,12 @@ def fraud_by_card_tenure(fact: DataFrame, card_dim: DataFrame) -> DataFrame:
     no opening date, fall in the NULL band."""
     cards = card_dim.select("card_id", tenure_band(F.col("account_tenure_years"))
                             .alias("tenure_band"), "has_chip")
-    rows = fact.join(cards, "card_id", "left")
-    g = aggregate_measures(rows, ["tenure_band", "has_chip"], FRAUD_MEASURES)
+    per_card = fact.groupBy("card_id").agg(*[
+        F.count(F.lit(1)).alias("_p_txn_count"), F.count("is_fraud").alias("_p_labelled_txns"),
+        F.count_if(F.col("is_fraud")).alias("_p_fraud_txns"),
+        F.sum(F.when(F.col("is_fraud"), F.col("amount"))).alias("_p_fraud_exposure")])
+    rows = per_card.join(cards, "card_id", "left")
+    g = aggregate_measures(rows, ["tenure_band", "has_chip"], FRAUD_MEASURES, preaggregated=True)
     return g.select("tenure_band", "has_chip", *FRAUD_MEASURES,
                     share_of_all("fraud_exposure").alias("exposure_share"))
 
