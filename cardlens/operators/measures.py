@@ -131,7 +131,12 @@ def measures(fact: DataFrame, dims: dict[str, DataFrame], by=(), where: Column |
     by = list(by)
     if "is_fraud" in by or "is_fraud" in where_attributes:
         raise ValueError("is_fraud cannot be a grouping or filter attribute")
-    dim_attrs = list(dict.fromkeys(a for a in [*by, *where_attributes]
+    where_dims = [a for a in where_attributes
+                  if a not in fact.columns and a in _all_attributes()]
+    if where is not None and not where_dims:
+        # The filter reads fact columns only: apply it before anything else.
+        fact, where = fact.where(where), None
+    dim_attrs = list(dict.fromkeys(a for a in [*by, *where_dims]
                                    if a not in fact.columns and a in _all_attributes()))
     if where is None and dim_attrs:
         fact_by = [c for c in by if c in fact.columns]
