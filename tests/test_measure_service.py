@@ -22,8 +22,10 @@ MEASURES_SQL = """
        CAST(sum(amount) FILTER (WHERE is_fraud) AS DECIMAL(22,2)) AS fraud_exposure"""
 
 CASES = [
-    (["mcc_group", "card_type"], F.col("channel") == "Online", ["channel"], "channel = 'Online'"),
-    (["income_band", "channel"], F.col("mcc_group") == "Dining", ["mcc_group"], "mcc_group = 'Dining'"),
+    (["mcc_group", "card_type"], lambda: F.col("channel") == "Online", ["channel"],
+     "channel = 'Online'"),
+    (["income_band", "channel"], lambda: F.col("mcc_group") == "Dining", ["mcc_group"],
+     "mcc_group = 'Dining'"),
     (["card_brand", "year_month"], None, [], None),
     (["gender", "is_weekend", "merchant_state"], None, [], None),
 ]
@@ -44,7 +46,7 @@ def star(spark, data_root):
 @pytest.mark.parametrize("by,where,where_attrs,where_sql", CASES)
 def test_any_grain(star, by, where, where_attrs, where_sql):
     model, con, views = star
-    got = measures(model.fact, model.dims, by=by, where=where,
+    got = measures(model.fact, model.dims, by=by, where=where() if where else None,
                    where_attributes=where_attrs).collect()
     cols = ", ".join(by)
     filt = f"WHERE {where_sql}" if where_sql else ""
