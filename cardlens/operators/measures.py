@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlens.functions.parsing import ratio
-from cardlens.operators.fact import STAR_ATTRIBUTES, attribute_owner, star_join
+from cardlens.operators.fact import DIMENSION_ATTRIBUTES, attribute_owner, star_join
 
 BASE_MEASURES = ("total_value", "txn_count", "avg_txn_value", "active_customers",
                  "txns_per_customer", "labelled_txns", "fraud_txns", "fraud_rate",
@@ -93,7 +93,6 @@ def preaggregated_rows(fact: DataFrame, dims: dict[str, DataFrame], attributes,
 
 
 def _key_of(attribute: str) -> str:
-    from cardlens.operators.fact import DIMENSION_ATTRIBUTES
     return DIMENSION_ATTRIBUTES[attribute_owner(attribute)][0]
 
 
@@ -149,9 +148,4 @@ def measures(fact: DataFrame, dims: dict[str, DataFrame], by=(), where: Column |
 
 
 def _all_attributes():
-    from cardlens.operators.fact import DIMENSION_ATTRIBUTES
     return {a for _, attrs in DIMENSION_ATTRIBUTES.values() for a in attrs}
-
-
-__all__ = ["BASE_MEASURES", "aggregate_measures", "measures", "measure_parts",
-           "measure_projection", "STAR_ATTRIBUTES", "attribute_owner"]
