@@ -43,40 +43,53 @@ def _persist(spark, data_dir, layer, name, df, compression=None) -> DataFrame:
 # --- staging -------------------------------------------------------------
 
 def staging_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _persist(spark, data_dir, "staging", "transactions", _model(spark, data_dir).transactions)
+    """Typed transaction feed: money as signed decimal, channel from use_chip, zip dropped; one
+    row per input row."""
+    return _persist(spark, data_dir, "staging", "transactions",
+                    _model(spark, data_dir).transactions)
 
 
 def staging_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed cardholder feed with personal fields (address, coordinates, birth data) left out."""
     return _persist(spark, data_dir, "staging", "users", _model(spark, data_dir).users)
 
 
 def staging_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed card feed: month dates, exact chip flag, money limit; card number, CVV, PIN year
+    and dark-web flag left out."""
     return _persist(spark, data_dir, "staging", "cards", _model(spark, data_dir).cards)
 
 
 def staging_mcc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant category lookup as typed (code, description) rows, text unchanged."""
     return _persist(spark, data_dir, "staging", "mcc", _model(spark, data_dir).mcc)
 
 
 def staging_fraud_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label feed as (transaction_id, is_fraud); true only for 'Yes', repeated rows kept."""
     return _persist(spark, data_dir, "staging", "fraud_labels", _model(spark, data_dir).labels)
 
 
 # --- dimensions and fact ---------------------------------------------------
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension: age, income and credit bands and debt-to-income at 2 places."""
     return _persist(spark, data_dir, "model", "dim_customer", _model(spark, data_dir).dim_customer)
 
 
 def dim_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card dimension: account tenure in years at the snapshot, 1 place (negative if opened
+    later)."""
     return _persist(spark, data_dir, "model", "dim_card", _model(spark, data_dir).dim_card)
 
 
 def dim_mcc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant category dimension: each code with one of thirteen groups."""
     return _persist(spark, data_dir, "model", "dim_mcc", _model(spark, data_dir).dim_mcc)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension: one row per day of the reporting span."""
     return _persist(spark, data_dir, "model", "dim_date", _model(spark, data_dir).dim_date)
 
 
@@ -95,6 +108,8 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_join_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact row with the customer, card, merchant-group and calendar attributes reports
+    slice by."""
     m = _model(spark, data_dir)
     return star_join(m.fact, m.dims)
 
@@ -102,53 +117,67 @@ def star_join_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- summaries -------------------------------------------------------------
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _persist(spark, data_dir, "model", "customer_value", _model(spark, data_dir).customer_value)
+    """Per active customer: count, net value, mean, last date, recency, value decile and share
+    of all value."""
+    return _persist(spark, data_dir, "model", "customer_value",
+                    _model(spark, data_dir).customer_value)
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _persist(spark, data_dir, "model", "monthly_trend", _model(spark, data_dir).monthly_trend)
+    """Per month with activity: net value, count, running value and three-month moving average."""
+    return _persist(spark, data_dir, "model", "monthly_trend",
+                    _model(spark, data_dir).monthly_trend)
 
 
 def top_decile_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent of all value from decile 1, summed from the rounded customer shares."""
     return summaries.top_decile_share(_model(spark, data_dir).customer_value)
 
 
 def top_decile_value_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decile-1 value over all customer value, as an unrounded fraction."""
     return summaries.top_decile_value_ratio(_model(spark, data_dir).customer_value)
 
 
 def value_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, value and share of value per value decile."""
     return summaries.value_concentration(_model(spark, data_dir).customer_value)
 
 
 # --- measures --------------------------------------------------------------
 
 def portfolio_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine base measures over the whole fact."""
     return measures.aggregate_measures(_model(spark, data_dir).fact)
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six headline KPIs in one row."""
     m = _model(spark, data_dir)
     return reports.portfolio_kpis(measures.aggregate_measures(m.fact),
                                   summaries.top_decile_value_ratio(m.customer_value))
 
 
 def measures_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine base measures per merchant state (NULL state its own group)."""
     m = _model(spark, data_dir)
     return measures.measures(m.fact, m.dims, by=["merchant_state"])
 
 
 def measures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine base measures per calendar month (days outside the calendar: NULL month)."""
     m = _model(spark, data_dir)
     return measures.measures(m.fact, m.dims, by=["year_month"])
 
 
 def measures_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine base measures per day of the week, with the weekend flag."""
     m = _model(spark, data_dir)
     return measures.measures(m.fact, m.dims, by=["day_name", "is_weekend"])
 
 
 def measures_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine base measures per customer gender."""
     m = _model(spark, data_dir)
     return measures.measures(m.fact, m.dims, by=["gender"])
 
@@ -167,56 +196,68 @@ def measures_by_any_grain(spark: SparkSession, data_dir: str, by=("mcc_group", "
 
 
 def monthly_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows, fraud rows, fraud rate, exposure and exposure share per month."""
     return reports.monthly_fraud_trend(_model(spark, data_dir).fact)
 
 
 # --- reports ---------------------------------------------------------------
 
 def segment_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value, volume, active customers and value share per crossed age / income / credit
+    segment."""
     m = _model(spark, data_dir)
     return reports.segment_value(m.fact, m.dims)
 
 
 def segment_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """segment_value at every subset of the three bands, grand total included."""
     m = _model(spark, data_dir)
     return reports.segment_value_rollup(m.fact, m.dims)
 
 
 def segment_drillthrough(spark: SparkSession, data_dir: str, age_band: str = "45-54") -> DataFrame:
+    """The active customers of one age band with their value figures (deciles of all customers)."""
     m = _model(spark, data_dir)
     return reports.segment_drillthrough(m.customer_value, m.dim_customer, age_band)
 
 
 def fraud_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate, exposure, exposure share and volume share per channel."""
     return reports.fraud_by_channel(_model(spark, data_dir).fact)
 
 
 def fraud_by_mcc_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate, multiple of the portfolio rate, exposure and value per merchant group."""
     m = _model(spark, data_dir)
     return reports.fraud_by_mcc_group(m.fact, m.dims)
 
 
 def fraud_by_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate and exposure by card brand, by card type, and by both."""
     m = _model(spark, data_dir)
     return reports.fraud_by_card(m.fact, m.dims)
 
 
 def fraud_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate, exposure and exposure share per customer age band."""
     m = _model(spark, data_dir)
     return reports.fraud_by_age_band(m.fact, m.dims)
 
 
 def value_risk_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per age-by-income segment: value share beside fraud rate and exposure share, with ranks."""
     m = _model(spark, data_dir)
     return reports.value_risk_overlap(m.fact, m.dims)
 
 
 def retention_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-decile customers with their segment bands."""
     m = _model(spark, data_dir)
     return reports.retention_target_list(m.customer_value, m.dim_customer)
 
 
 def online_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per value decile: value, online value and share, online fraud exposure."""
     m = _model(spark, data_dir)
     return reports.online_value_at_risk(m.fact.where(F.col("client_id").isNotNull()),
                                         m.customer_value)
@@ -225,14 +266,17 @@ def online_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- checks ----------------------------------------------------------------
 
 def staging_row_counts(spark: SparkSession, data_dir: str, expected=None) -> DataFrame:
+    """Row counts of the five staged tables beside caller-supplied expected counts."""
     return quality.row_count_check(spark, _model(spark, data_dir).staged_tables(), expected)
 
 
 def dimension_row_counts(spark: SparkSession, data_dir: str, expected=None) -> DataFrame:
+    """Row counts of the four dimensions beside caller-supplied expected counts."""
     return quality.row_count_check(spark, _model(spark, data_dir).dimension_tables(), expected)
 
 
 def summary_row_counts(spark: SparkSession, data_dir: str, expected=None) -> DataFrame:
+    """Row counts of the two summary tables beside caller-supplied expected counts."""
     m = _model(spark, data_dir)
     # Row counts of the summaries by their definitions (one row per active
     # customer, one per month with activity) without building them.
@@ -245,68 +289,84 @@ def summary_row_counts(spark: SparkSession, data_dir: str, expected=None) -> Dat
 
 
 def income_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per income band, largest first."""
     return quality.income_band_distribution(_model(spark, data_dir).dim_customer)
 
 
 def mcc_group_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant codes per group, largest first."""
     return quality.mcc_group_distribution(_model(spark, data_dir).dim_mcc)
 
 
 def fact_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows against staged transactions, and the repeated label ids behind any surplus."""
     m = _model(spark, data_dir)
     return quality.fact_fanout_check(m.fact, m.transactions, m.labels)
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows, fraud rows and the fraud rate in percent at 3 places."""
     return quality.label_coverage(_model(spark, data_dir).fact)
 
 
 def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose customer, card, merchant code or date has no dimension row."""
     m = _model(spark, data_dir)
     return quality.fk_orphans(m.fact, m.dims)
 
 
 def fraud_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the percent fraud rate and the measure's fraction agree."""
     m = _model(spark, data_dir)
     portfolio = measures.aggregate_measures(m.fact, names=["fraud_rate"])
     return quality.fraud_rate_reconciliation(quality.label_coverage(m.fact), portfolio)
 
 
 def orphan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label ids that name no transaction and so vanish from the fact."""
     m = _model(spark, data_dir)
     return quality.orphan_labels(m.labels, m.transactions)
 
 
 def duplicate_label_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label ids given by more than one row, with distinct label texts and whether a
+    transaction has the id."""
     m = _model(spark, data_dir)
     return quality.duplicate_label_ids(m.raw("fraud_labels"), m.raw("card_transactions"))
 
 
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids delivered more than once, whether the copies agree, and the value the
+    repeats add."""
     return quality.duplicate_transaction_ids(_model(spark, data_dir).raw("card_transactions"))
 
 
 def card_client_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend on cards registered to another customer, per (payer, card)."""
     m = _model(spark, data_dir)
     return quality.card_client_mismatch(m.transactions, m.dim_card)
 
 
 def inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cardholders without any transaction, count and share."""
     m = _model(spark, data_dir)
     return quality.inactive_customers(m.dim_customer, m.transactions)
 
 
 def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar days with no transaction."""
     m = _model(spark, data_dir)
     return quality.date_gaps(m.dim_date, m.transactions)
 
 
 def card_owner_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards whose owner is not a known customer, with their use count."""
     m = _model(spark, data_dir)
     return quality.card_owner_orphans(m.dim_card, m.dim_customer, m.transactions)
 
 
 def raw_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per checked raw text column: NULLs and values staging would reject or misread."""
     m = _model(spark, data_dir)
     return quality.raw_feed_validation({t: m.raw(t) for t in quality.RAW_TEXT_RULES})
 
@@ -314,12 +374,14 @@ def raw_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- profiles ----------------------------------------------------------------
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw column: NULLs, distinct values, range, unique and constant flags."""
     m = _model(spark, data_dir)
     return profiling.profile_tables({t: m.raw(t) for t in (
         "card_transactions", "cardholders", "payment_cards", "merchant_codes", "fraud_labels")})
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per raw value of gender, chip flag and error text; multi-valued errors flagged."""
     m = _model(spark, data_dir)
     return profiling.value_frequencies([
         ("cardholders.gender", m.raw("cardholders"), "gender"),
@@ -329,27 +391,33 @@ def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single errors split from the error lists: rows carrying each, sole-error rows, share."""
     return profiling.error_category_frequencies(_model(spark, data_dir).raw("card_transactions"))
 
 
 # --- approximate aggregates ------------------------------------------------------
 
 def approx_active_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_active_customers_by_month(_model(spark, data_dir).raw("card_transactions"))
+    """Estimated distinct active customers per month (HLL sketch)."""
+    raw = _model(spark, data_dir).raw("card_transactions")
+    return approx.approx_active_customers_by_month(raw)
 
 
 def approx_distinct_merchants_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct merchants per merchant state (HLL sketch)."""
     return approx.approx_distinct_merchants_by_state(
         _model(spark, data_dir).raw("card_transactions"))
 
 
 def approx_amount_quantiles_by_mcc_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile amount per merchant group."""
     m = _model(spark, data_dir)
     return approx.approx_amount_quantiles_by_mcc_group(m.raw("card_transactions"),
                                                        m.raw("merchant_codes"))
 
 
 def approx_value_decile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated lowest customer total of each value decile, from a quantile sketch."""
     fact = _model(spark, data_dir).fact
     totals = (fact.where(F.col("client_id").isNotNull()).groupBy("client_id")
               .agg(F.sum("amount").alias("total_value")))
@@ -375,11 +443,13 @@ def mcc_feed_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole build to Parquet under the working folder; one row-count row per model table."""
     from cardlens.plans.build import rebuild_model
     return rebuild_model(spark, data_dir, job_path(spark, data_dir, "build"))
 
 
 def exported_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild, then read each exported table back: rows, columns, sensitive columns."""
     from cardlens.plans.build import audit_exported_model, rebuild_model
     out = job_path(spark, data_dir, "build")
     rebuild_model(spark, data_dir, out)
@@ -402,6 +472,7 @@ def _stream_paths(spark, data_dir, name):
 
 
 def streaming_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact built from the transaction feed as a stream, appended exactly once."""
     from cardlens.sources.raw import feed_path
     from cardlens.streaming import jobs as streams
     table, ckpt = _stream_paths(spark, data_dir, "fact_append")
@@ -410,6 +481,7 @@ def streaming_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly value and count kept current from the transaction stream."""
     from cardlens.sources.raw import feed_path
     from cardlens.streaming import jobs as streams
     table, ckpt = _stream_paths(spark, data_dir, "monthly_trend")
@@ -417,6 +489,7 @@ def streaming_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_channel_daily_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily fraud counts and exposure per channel kept current from the stream."""
     from cardlens.sources.raw import feed_path
     from cardlens.streaming import jobs as streams
     table, ckpt = _stream_paths(spark, data_dir, "channel_daily_fraud")
@@ -425,6 +498,7 @@ def streaming_channel_daily_fraud(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def streaming_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer count, net value and last date kept current from the stream."""
     from cardlens.sources.raw import feed_path
     from cardlens.streaming import jobs as streams
     table, ckpt = _stream_paths(spark, data_dir, "customer_totals")
@@ -433,6 +507,7 @@ def streaming_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows delivered behind the feed's progress, per channel and delay class."""
     from cardlens.sources.raw import feed_path
     from cardlens.streaming import late_arrivals
     delays = late_arrivals.arrival_delays(spark, feed_path(data_dir, "card_transactions"))
@@ -442,6 +517,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- scoring ------------------------------------------------------------------------
 
 def fraud_score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud model trained on labelled rows; one score per unlabelled transaction."""
     from cardlens.operators import scoring
     m = _model(spark, data_dir)
     enriched = star_join(m.fact, m.dims, scoring.ENRICHMENT)
@@ -453,9 +529,11 @@ def fraud_score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- further reports ---------------------------------------------------------------
 
 def fraud_by_card_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate and exposure per card account-tenure band and chip flag."""
     m = _model(spark, data_dir)
     return reports.fraud_by_card_tenure(m.fact, m.dim_card)
 
 
 def customer_recency_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers, value and top-decile customers per recency band."""
     return reports.customer_recency_segments(_model(spark, data_dir).customer_value)
