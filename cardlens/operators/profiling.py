@@ -63,13 +63,16 @@ def _column_stats(table_name: str, df: DataFrame) -> DataFrame:
     return g.select(F.inline(F.array(*structs)))
 
 
-def column_profile(table_name: str, df: DataFrame) -> DataFrame:
-    """One row per column: NULLs, distinct values, range, unique/constant flags.
+def column_profile(table_name: str, df: DataFrame, columns=None) -> DataFrame:
+    """One row per column (all, or those named): NULLs, distinct values,
+    range, unique/constant flags.
 
     min and max use each column's own order (numbers by value, text by code
     point, timestamps by time) and are written as text afterwards; they are
     left NULL for floating-point columns.
     """
+    if columns is not None:
+        df = df.select(*columns)
     stats = _column_stats(table_name, df)
     distinct = _distinct_counts(table_name, df)
     joined = stats.join(distinct, ["table_name", "column_name"], "left")

@@ -81,10 +81,13 @@ def monthly_fraud_trend(fact: DataFrame) -> DataFrame:
                     share_of_all("fraud_exposure").alias("exposure_share"))
 
 
-def segment_value(fact: DataFrame, dims) -> DataFrame:
-    rows = preaggregated_rows(fact, dims, BANDS)
-    g = aggregate_measures(rows, list(BANDS), VALUE_MEASURES, preaggregated=True)
-    return g.select(*BANDS, *VALUE_MEASURES,
+def segment_value(fact: DataFrame, dims, by=BANDS) -> DataFrame:
+    """Value, volume, activity and share of value per segment; by default the
+    three customer bands crossed, or any subset of them alone."""
+    by = list(by)
+    rows = preaggregated_rows(fact, dims, by)
+    g = aggregate_measures(rows, by, VALUE_MEASURES, preaggregated=True)
+    return g.select(*by, *VALUE_MEASURES,
                     share_of_all("total_value").alias("value_share"))
 
 
@@ -114,14 +117,17 @@ def segment_drillthrough(customers: DataFrame, customer_dim: DataFrame,
         "pct_of_total_value")
 
 
-def value_risk_overlap(fact: DataFrame, dims) -> DataFrame:
-    rows = preaggregated_rows(fact, dims, ["age_band", "income_band"])
-    g = aggregate_measures(rows, ["age_band", "income_band"],
-                           ("total_value", "fraud_rate", "fraud_exposure"), preaggregated=True)
+def value_risk_overlap(fact: DataFrame, dims, by=("age_band", "income_band")) -> DataFrame:
+    """Each segment's value share beside its fraud rate and exposure share,
+    ranked on both; no threshold decides what counts as high."""
+    by = list(by)
+    rows = preaggregated_rows(fact, dims, by)
+    g = aggregate_measures(rows, by, ("total_value", "fraud_rate", "fraud_exposure"),
+                           preaggregated=True)
     by_value = Window.orderBy(F.col("total_value").desc_nulls_last())
     by_exposure = Window.orderBy(F.col("fraud_exposure").desc_nulls_last())
     return g.select(
-        "age_band", "income_band", "total_value",
+        *by, "total_value",
         share_of_all("total_value").alias("value_share"),
         "fraud_rate", "fraud_exposure",
         share_of_all("fraud_exposure").alias("exposure_share"),

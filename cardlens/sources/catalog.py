@@ -8,7 +8,20 @@ registration only; the data stays where the build wrote it.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def replace_table(df: DataFrame, database: str, name: str, path: str | None = None) -> str:
+    """Create the database if missing and replace ``database.name`` with the
+    frame's rows, so reruns are idempotent.  With ``path`` the table's files
+    live there (shared storage) instead of the warehouse folder."""
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(f"`{database}`.`{name}`")
+    return f"{database}.{name}"
 
 
 def publish_tables(spark: SparkSession, folders: dict[str, str],

@@ -59,3 +59,24 @@ def test_publish_and_customer_filtered_ratio(spark, tmp_path):
     none_match = summaries.top_decile_value_ratio(m.customer_value, m.dim_customer,
                                                   F.col("age_band") == "65+").collect()[0][0]
     assert none_match is None
+
+
+def test_replace_table_is_idempotent(spark, tmp_path):
+    from cardlens.sources.catalog import replace_table
+    df = spark.range(5).withColumnRenamed("id", "k")
+    name = replace_table(df, "cardlens_test_db", "numbers", str(tmp_path / "numbers"))
+    replace_table(df.where("k < 3"), "cardlens_test_db", "numbers", str(tmp_path / "numbers"))
+    assert spark.table(name).count() == 3
+
+
+def test_report_grains(spark, tmp_path):
+    src = write_feeds(spark, str(tmp_path / "feeds"))
+    m = StarModel(spark, src)
+    by_age = reports.segment_value(m.fact, m.dims, by=["age_band"]).collect()
+    assert sum(r.total_value for r in by_age) == sum(
+        r.total_value for r in reports.segment_value(m.fact, m.dims).collect())
+    overlap = reports.value_risk_overlap(m.fact, m.dims, by=["credit_band"])
+    assert overlap.columns[0] == "credit_band"
+    from cardlens.operators.profiling import column_profile
+    prof = column_profile("cards", m.raw("payment_cards"), ["has_chip", "card_type"]).collect()
+    assert {r.column_name for r in prof} == {"has_chip", "card_type"}
