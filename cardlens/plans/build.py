@@ -14,7 +14,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardlens.operators import dimensions, fact, quality, staging, summaries
 from cardlens.plans.jobs import write_table
