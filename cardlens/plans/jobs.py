@@ -458,7 +458,7 @@ def exported_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming ----------------------------------------------------------------------
 
-_STREAM_STATE_VERSION = "v1"
+_STREAM_STATE_VERSION = "v2"
 
 
 def _feed_stream(data_dir: str) -> str:

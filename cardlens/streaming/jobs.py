@@ -4,7 +4,10 @@ per-customer totals, each kept current from the transaction stream.
 Every job runs with an available-now trigger (process what has arrived,
 then stop); the same function started again on the same folders continues
 from its checkpoint.  Labels are a fixed table joined to the stream
-(stream-static left join), so label fan-out matches the batch fact.
+(stream-static left join), so label fan-out matches the batch fact.  The
+labels may be given as a raw feed path or as a staged frame; at scale pass
+the bucketed table from ``bucket_labels`` so no micro-batch re-shuffles
+the labels.
 Aggregations run in update mode: each micro-batch emits only the groups it
 changed, with partial aggregation before the state shuffle, so a customer
 holding a large share of the rows adds one row per task to the shuffle.
@@ -23,19 +26,43 @@ from cardlens.streaming.sources import (latest_by_key, run_to_end, transaction_s
                                         upsert_log_writer)
 
 
-def _labels(spark: SparkSession, labels_path: str) -> DataFrame:
-    return stage_fraud_labels(read_parquet_feed(spark, labels_path, RAW_LABELS))
+def _labels(spark: SparkSession, labels) -> DataFrame:
+    """Staged labels: a raw label feed path, or an already staged frame such
+    as the bucketed table from ``bucket_labels``."""
+    if isinstance(labels, DataFrame):
+        return labels.select("transaction_id", "is_fraud")
+    return stage_fraud_labels(read_parquet_feed(spark, labels, RAW_LABELS))
 
 
-def _labelled_stream(spark, source, labels_path, max_files):
+def bucket_labels(spark: SparkSession, labels_path: str, database: str, name: str,
+                  buckets: int, path: str | None = None) -> DataFrame:
+    """Store the staged labels as a table bucketed and sorted by
+    transaction_id, and return it.
+
+    Joined to a stream, a bucketed label table is read without a shuffle:
+    each micro-batch shuffles only its own rows into the bucket layout,
+    instead of re-shuffling every label.  Use as many buckets as the
+    streaming query's shuffle partitions.
+    """
+    staged = stage_fraud_labels(read_parquet_feed(spark, labels_path, RAW_LABELS))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    writer = (staged.write.mode("overwrite").format("parquet")
+              .bucketBy(buckets, "transaction_id").sortBy("transaction_id"))
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(f"`{database}`.`{name}`")
+    return spark.table(f"`{database}`.`{name}`")
+
+
+def _labelled_stream(spark, source, labels, max_files):
     staged = stage_transactions(transaction_stream(spark, source, max_files))
-    return fact_transactions(staged, _labels(spark, labels_path))
+    return fact_transactions(staged, _labels(spark, labels))
 
 
-def append_fact(spark: SparkSession, source: str, labels_path: str, table: str,
+def append_fact(spark: SparkSession, source: str, labels, table: str,
                 checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stage and label arriving transactions and append them to the fact table."""
-    fact = _labelled_stream(spark, source, labels_path, max_files_per_trigger)
+    fact = _labelled_stream(spark, source, labels, max_files_per_trigger)
     query = (fact.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(table))
@@ -64,9 +91,9 @@ def monthly_totals(spark: SparkSession, source: str, table: str, checkpoint: str
                      table, checkpoint)
 
 
-def channel_daily_fraud(spark: SparkSession, source: str, labels_path: str, table: str,
+def channel_daily_fraud(spark: SparkSession, source: str, labels, table: str,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    fact = _labelled_stream(spark, source, labels_path, max_files_per_trigger)
+    fact = _labelled_stream(spark, source, labels, max_files_per_trigger)
     groups = (fact.groupBy("date_key", "channel")
               .agg(F.count(F.lit(1)).alias("txn_count"),
                    F.count("is_fraud").alias("labelled_txns"),
@@ -77,9 +104,9 @@ def channel_daily_fraud(spark: SparkSession, source: str, labels_path: str, tabl
                      table, checkpoint)
 
 
-def customer_totals(spark: SparkSession, source: str, labels_path: str, table: str,
+def customer_totals(spark: SparkSession, source: str, labels, table: str,
                     checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    fact = _labelled_stream(spark, source, labels_path, max_files_per_trigger)
+    fact = _labelled_stream(spark, source, labels, max_files_per_trigger)
     groups = (fact.where(F.col("client_id").isNotNull()).groupBy("client_id")
               .agg(F.count(F.lit(1)).alias("txn_count"),
                    F.sum("amount").alias("total_value"),

@@ -79,3 +79,14 @@ def test_stream_fails_on_unreadable_money(spark, tmp_path):
         streams.append_fact(spark, os.path.join(src, "card_transactions.parquet"),
                             os.path.join(src, "fraud_labels.parquet"),
                             str(tmp_path / "fact"), str(tmp_path / "ck"))
+
+
+def test_bucketed_labels_give_the_same_fact(spark, tmp_path):
+    src = write_feeds(spark, str(tmp_path / "feeds"))
+    labels = streams.bucket_labels(spark, os.path.join(src, "fraud_labels.parquet"),
+                                   "cardlens_test_streams", "labels_bucketed", 4,
+                                   str(tmp_path / "labels_bucketed"))
+    fact = streams.append_fact(spark, os.path.join(src, "card_transactions.parquet"), labels,
+                               str(tmp_path / "fact"), str(tmp_path / "ck"))
+    ok, msg = rows_equal(fact.collect(), StarModel(spark, src).fact.collect())
+    assert ok, msg
