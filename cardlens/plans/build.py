@@ -97,12 +97,25 @@ def rebuild_model(spark: SparkSession, data_dir: str, out_dir: str,
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def is_complete(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a written table's job committed: Spark leaves ``_SUCCESS``
+    only after every task's files have been published."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
 def audit_exported_model(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read each exported model table back on its own: rows, columns and the
-    number of sensitive columns (always expected to be 0)."""
+    number of sensitive columns (always expected to be 0).  A table whose
+    write never committed is refused rather than counted."""
     rows = []
     for name in MODEL_TABLES:
-        df = spark.read.parquet(f"{out_dir.rstrip('/')}/model/{name}")
+        table_dir = f"{out_dir.rstrip('/')}/model/{name}"
+        if not is_complete(spark, table_dir):
+            raise RuntimeError(f"{table_dir} is incomplete: its write did not commit")
+        df = spark.read.parquet(table_dir)
         sensitive = sum(1 for c in df.columns if c in SENSITIVE_COLUMNS)
         rows.append((name, df.count(), len(df.columns), sensitive))
     return spark.createDataFrame(

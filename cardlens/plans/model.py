@@ -101,7 +101,11 @@ class BuiltModel(StarModel):
         self.build_dir = build_dir.rstrip("/")
 
     def _table(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.build_dir}/{layer}/{name}")
+        from cardlens.plans.build import is_complete
+        path = f"{self.build_dir}/{layer}/{name}"
+        if not is_complete(self.spark, path):
+            raise RuntimeError(f"{path} is incomplete: its write did not commit")
+        return self.spark.read.parquet(path)
 
     @cached_property
     def transactions(self) -> DataFrame:

@@ -80,3 +80,17 @@ def test_report_grains(spark, tmp_path):
     from cardlens.operators.profiling import column_profile
     prof = column_profile("cards", m.raw("payment_cards"), ["has_chip", "card_type"]).collect()
     assert {r.column_name for r in prof} == {"has_chip", "card_type"}
+
+
+def test_uncommitted_table_is_refused(spark, tmp_path):
+    import pytest
+
+    from cardlens.plans.build import is_complete
+    src = write_feeds(spark, str(tmp_path / "feeds"))
+    out = str(tmp_path / "build")
+    rebuild_model(spark, src, out)
+    assert is_complete(spark, out + "/model/dim_mcc")
+    os.remove(os.path.join(out, "model", "dim_mcc", "_SUCCESS"))
+    assert not is_complete(spark, out + "/model/dim_mcc")
+    with pytest.raises(RuntimeError, match="incomplete"):
+        audit_exported_model(spark, out)
