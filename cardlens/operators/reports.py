@@ -224,3 +224,13 @@ def customer_recency_segments(customers: DataFrame) -> DataFrame:
               F.count_if(F.col("value_decile") == 1).alias("top_decile_customers")))
     return g.select("recency_band", "customers", "total_value", "txn_count",
                     share_of_all("total_value").alias("value_share"), "top_decile_customers")
+
+
+def fraud_by_error_category(fact: DataFrame) -> DataFrame:
+    """Question 2 by processing error: fraud figures of the rows carrying each
+    single error (split from the comma-joined list, a row counting once per
+    distinct error) beside the error-free rows, which form the NULL group."""
+    errors = F.array_distinct(F.split(F.col("error_category"), ",", -1))
+    rows = fact.select(F.explode_outer(errors).alias("error"), "amount", "is_fraud")
+    g = aggregate_measures(rows, ["error"], FRAUD_MEASURES)
+    return g.select("error", *FRAUD_MEASURES)

@@ -537,3 +537,8 @@ def fraud_by_card_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_recency_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customers, value and top-decile customers per recency band."""
     return reports.customer_recency_segments(_model(spark, data_dir).customer_value)
+
+
+def fraud_by_error_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate and exposure of rows carrying each single error, beside error-free rows."""
+    return reports.fraud_by_error_category(_model(spark, data_dir).fact)
