@@ -21,7 +21,7 @@ def _expected(folder, name):
     return con.execute(reference.reference_sql(name)).fetchall()
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference.names())
 def test_matches_reference(spark, data_root, tables, name):
     folder = os.path.join(data_root, tables)
