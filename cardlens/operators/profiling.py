@@ -15,29 +15,23 @@ def _as_text(c, dtype):
     return c.cast("string")
 
 
-def _identity_text(c, dtype):
-    """Text that is equal exactly when the values are equal (for distinct
-    counting across columns of different types)."""
-    if isinstance(dtype, (DoubleType, FloatType)):
-        return (F.when(F.isnan(c), F.lit("NaN")).when(c == 0, F.lit("0"))
-                .otherwise(c.cast("string")))
-    return c.cast("string")
-
-
 def _distinct_counts(table_name: str, df: DataFrame) -> DataFrame:
     """(table_name, column_name, distinct non-NULL values) for every column.
 
-    The columns are stacked into (column, value) pairs and deduplicated with
-    one hash aggregation (partial per task, so a column with few values
-    shuffles few rows), then counted per column.
+    Each column gets its own single-column distinct (a columnar scan of that
+    column only, deduplicated per task before the shuffle, in its own type),
+    and the per-column counts are unioned; the branches run as independent
+    stages.
     """
-    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
-                               _identity_text(F.col(f.name), f.dataType).alias("value"))
-                      for f in df.schema.fields])
-    stacked = df.select(F.inline(pairs)).where(F.col("value").isNotNull())
-    return (stacked.select("column_name", "value").distinct()
-            .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
-            .select(F.lit(table_name).alias("table_name"), "column_name", "distinct_count"))
+    out = None
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        part = (df.select(c).where(c.isNotNull()).distinct()
+                .agg(F.count(F.lit(1)).alias("distinct_count"))
+                .select(F.lit(table_name).alias("table_name"),
+                        F.lit(f.name).alias("column_name"), "distinct_count"))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def _column_stats(table_name: str, df: DataFrame) -> DataFrame:
