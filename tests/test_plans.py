@@ -53,3 +53,21 @@ def test_fraud_filter_refused(model):
     with pytest.raises(ValueError):
         measures.measures(model.fact, model.dims, where=F.col("is_fraud"),
                           where_attributes=["is_fraud"])
+
+
+def test_segment_report_aggregates_before_the_customer_join(spark, data_root):
+    from cardlens.operators import reports
+    m = StarModel(spark, os.path.join(data_root, "sf0.001"))
+    plan = reports.segment_value(m.fact, m.dims)._jdf.queryExecution().executedPlan().toString()
+    join_at = min(i for i in (plan.find("BroadcastHashJoin"), plan.find("SortMergeJoin"))
+                  if i >= 0)
+    below_join = plan[join_at:]
+    assert "HashAggregate(keys=[client_id" in below_join
+
+
+def test_command_line_runner(spark, data_root, tmp_path, capsys):
+    from cardlens.__main__ import available_jobs, main
+    assert {"fraud_by_channel", "model_rebuild", "customer_value"} <= set(available_jobs())
+    out = str(tmp_path / "out")
+    main(["fraud_by_channel", os.path.join(data_root, "sf0.001"), "--output", out])
+    assert spark.read.parquet(out).count() == 3
