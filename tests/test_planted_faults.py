@@ -87,3 +87,17 @@ def test_deciles_do_not_depend_on_partitioning(spark, faulty):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_value_netting_to_zero_gives_null_shares(spark, tmp_path):
+    from cardlens.operators import reports
+    # Made-up feed: a payment and its full refund, so all value nets to zero.
+    txns = [_txn(401, 1, 10, 5411, amount="$50.00"), _txn(402, 2, 20, 5411, amount="$-50.00")]
+    folder = write_feeds(spark, str(tmp_path / "zero"), card_transactions=txns)
+    m = StarModel(spark, folder)
+    shares = [r.pct_of_total_value for r in m.customer_value.collect()]
+    assert shares == [None, None]
+    seg = reports.segment_value(m.fact, m.dims).collect()
+    assert all(r.value_share is None for r in seg)
+    ratio = summaries.top_decile_value_ratio(m.customer_value).collect()[0][0]
+    assert ratio is None
