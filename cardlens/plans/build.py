@@ -12,6 +12,7 @@ an uninterrupted one.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,9 @@ from cardlens.sources.raw import read_feed
 log = logging.getLogger("cardlens")
 
 MODEL_TABLES = tuple(MODEL_TABLE_WIDTHS)
+# Independent tables of one stage are written as concurrent Spark jobs, so
+# small tables do not wait behind the transaction-sized ones.
+CONCURRENT_WRITES = 4
 
 
 def _check(name: str, df: DataFrame, checks: list) -> None:
@@ -44,26 +48,29 @@ def rebuild_model(spark: SparkSession, data_dir: str, out_dir: str,
     def put(layer, name, df, compression=None):
         return write_table(df, f"{out}/{layer}/{name}", compression)
 
+    def put_all(layer, frames: dict) -> dict:
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            futures = {name: pool.submit(put, layer, name, df) for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     raw = {t: read_feed(spark, data_dir, t) for t in
            ("card_transactions", "cardholders", "payment_cards", "merchant_codes",
             "fraud_labels")}
-    stg = {
-        "transactions": put("staging", "transactions",
-                            staging.stage_transactions(raw["card_transactions"])),
-        "users": put("staging", "users", staging.stage_users(raw["cardholders"])),
-        "cards": put("staging", "cards", staging.stage_cards(raw["payment_cards"])),
-        "mcc": put("staging", "mcc", staging.stage_mcc(raw["merchant_codes"])),
-        "fraud_labels": put("staging", "fraud_labels",
-                            staging.stage_fraud_labels(raw["fraud_labels"])),
-    }
+    stg = put_all("staging", {
+        "transactions": staging.stage_transactions(raw["card_transactions"]),
+        "users": staging.stage_users(raw["cardholders"]),
+        "cards": staging.stage_cards(raw["payment_cards"]),
+        "mcc": staging.stage_mcc(raw["merchant_codes"]),
+        "fraud_labels": staging.stage_fraud_labels(raw["fraud_labels"]),
+    })
     _check("staging_row_counts", quality.row_count_check(spark, stg, expected_counts), checks)
 
-    model = {
-        "dim_customer": put("model", "dim_customer", dimensions.dim_customer(stg["users"])),
-        "dim_card": put("model", "dim_card", dimensions.dim_card(stg["cards"], snapshot)),
-        "dim_mcc": put("model", "dim_mcc", dimensions.dim_mcc(stg["mcc"])),
-        "dim_date": put("model", "dim_date", dimensions.dim_date(spark, *calendar)),
-    }
+    model = put_all("model", {
+        "dim_customer": dimensions.dim_customer(stg["users"]),
+        "dim_card": dimensions.dim_card(stg["cards"], snapshot),
+        "dim_mcc": dimensions.dim_mcc(stg["mcc"]),
+        "dim_date": dimensions.dim_date(spark, *calendar),
+    })
     _check("dimension_row_counts", quality.row_count_check(
         spark, {k: model[k] for k in ("dim_customer", "dim_card", "dim_mcc", "dim_date")},
         expected_counts), checks)
@@ -78,10 +85,10 @@ def rebuild_model(spark: SparkSession, data_dir: str, out_dir: str,
     _check("label_coverage", quality.label_coverage(model["fact_transactions"]), checks)
     _check("fk_orphans", quality.fk_orphans(model["fact_transactions"], dims), checks)
 
-    model["customer_value"] = put("model", "customer_value",
-                                  summaries.customer_value(model["fact_transactions"], snapshot))
-    model["monthly_trend"] = put("model", "monthly_trend",
-                                 summaries.monthly_trend(model["fact_transactions"]))
+    model.update(put_all("model", {
+        "customer_value": summaries.customer_value(model["fact_transactions"], snapshot),
+        "monthly_trend": summaries.monthly_trend(model["fact_transactions"]),
+    }))
     _check("summary_row_counts", quality.row_count_check(
         spark, {k: model[k] for k in ("customer_value", "monthly_trend")}, expected_counts),
         checks)
