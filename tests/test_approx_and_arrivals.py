@@ -103,3 +103,17 @@ def test_late_arrivals_match_brute_force(spark, tmp_path):
     report = late_arrivals.late_arrival_report(
         late_arrivals.arrival_delays(spark, path, block_rows=4)).collect()
     assert sum(r.rows for r in report) == len(hours)
+
+
+def test_late_arrivals_whole_feed_match_ordered_window(spark, sf):
+    path = f"{sf}/card_transactions.parquet"
+    got = [(r.transaction_id, r.transaction_ts, r.delay_seconds) for r in
+           late_arrivals.arrival_delays(spark, path, block_rows=1000).collect()]
+    con = duckdb.connect()
+    expected = con.execute(f"""
+        SELECT id, date,
+               greatest(coalesce(date_diff('second', date,
+                   max(date) OVER (ORDER BY file_row_number
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)), 0), 0)
+        FROM read_parquet('{path}', file_row_number = true)""").fetchall()
+    assert sorted(got) == sorted(expected)
