@@ -101,3 +101,16 @@ def test_value_netting_to_zero_gives_null_shares(spark, tmp_path):
     assert all(r.value_share is None for r in seg)
     ratio = summaries.top_decile_value_ratio(m.customer_value).collect()[0][0]
     assert ratio is None
+
+
+def test_null_keys_are_orphans_and_unlabelled_groups_have_null_rates(spark, tmp_path):
+    from cardlens.operators import reports
+    # Made-up rows: one with every key NULL, and no labels at all.
+    txns = [_txn(501, None, None, None), _txn(502, 1, 10, 5411)]
+    folder = write_feeds(spark, str(tmp_path / "nulls"), card_transactions=txns, fraud_labels=[])
+    m = StarModel(spark, folder)
+    got = quality.fk_orphans(m.fact, m.dims).collect()[0]
+    assert (got.bad_customer_fk, got.bad_card_fk, got.bad_mcc_fk, got.bad_date_fk) == (1, 1, 1, 0)
+    rows = reports.fraud_by_channel(m.fact).collect()
+    assert [(r.labelled_txns, r.fraud_rate, r.fraud_exposure) for r in rows] == [(0, None, None)]
+    assert m.customer_value.count() == 1
