@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, FloatType, TimestampNTZType, TimestampType)
 
 from cardlens.functions.parsing import ratio
+from cardlens.schemas import SENSITIVE_COLUMNS
 
 
 def _as_text(c, dtype):
@@ -34,21 +35,28 @@ def _distinct_counts(table_name: str, df: DataFrame) -> DataFrame:
     return out
 
 
+def _shows_range(f) -> bool:
+    """min / max are reported except for floating-point columns and for
+    personal or card-security fields, whose values appear in no output."""
+    return (not isinstance(f.dataType, (DoubleType, FloatType))
+            and f.name not in SENSITIVE_COLUMNS)
+
+
 def _column_stats(table_name: str, df: DataFrame) -> DataFrame:
     """Rows, non-NULL count, min and max of every column in one pass."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for f in df.schema.fields:
         c = F.col(f.name)
         aggs.append(F.count(c).alias(f"{f.name}__n"))
-        if not isinstance(f.dataType, (DoubleType, FloatType)):
+        if _shows_range(f):
             aggs += [_as_text(F.min(c), f.dataType).alias(f"{f.name}__min"),
                      _as_text(F.max(c), f.dataType).alias(f"{f.name}__max")]
     g = df.agg(*aggs)
     structs = []
     for f in df.schema.fields:
-        floating = isinstance(f.dataType, (DoubleType, FloatType))
-        lo = F.lit(None).cast("string") if floating else F.col(f"{f.name}__min")
-        hi = F.lit(None).cast("string") if floating else F.col(f"{f.name}__max")
+        hidden = not _shows_range(f)
+        lo = F.lit(None).cast("string") if hidden else F.col(f"{f.name}__min")
+        hi = F.lit(None).cast("string") if hidden else F.col(f"{f.name}__max")
         structs.append(F.struct(
             F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
             F.col("_rows").alias("row_count"),
@@ -63,7 +71,9 @@ def column_profile(table_name: str, df: DataFrame, columns=None) -> DataFrame:
 
     min and max use each column's own order (numbers by value, text by code
     point, timestamps by time) and are written as text afterwards; they are
-    left NULL for floating-point columns.
+    left NULL for floating-point columns and for personal or card-security
+    fields (card number, CVV, address, coordinates, ...), whose values must
+    not reach any output.
     """
     if columns is not None:
         df = df.select(*columns)

@@ -1,5 +1,6 @@
 -- column_profile: reference result over the raw feeds, used to test the Spark job.
--- One SELECT per raw column, in the order of the declared schemas.
+-- One SELECT per raw column, in the order of the declared schemas; min and max are
+-- left NULL for floating-point columns and for personal or card-security fields.
 SELECT 'card_transactions' AS table_name, 'id' AS column_name, count(*) AS row_count,
        count(*) - count(id) AS null_count,
        CAST(count(*) - count(id) AS DOUBLE) / NULLIF(count(*), 0) AS null_share,
@@ -132,7 +133,7 @@ SELECT 'cardholders' AS table_name, 'retirement_age' AS column_name, count(*) AS
        count(DISTINCT retirement_age) AS distinct_count,
        count(retirement_age) = count(*) AND count(DISTINCT retirement_age) = count(*) AS is_unique,
        count(DISTINCT retirement_age) <= 1 AS is_constant,
-       CAST(min(retirement_age) AS VARCHAR) AS min_value, CAST(max(retirement_age) AS VARCHAR) AS max_value
+       CAST(NULL AS VARCHAR) AS min_value, CAST(NULL AS VARCHAR) AS max_value
 FROM cardholders
 UNION ALL
 SELECT 'cardholders' AS table_name, 'birth_year' AS column_name, count(*) AS row_count,
@@ -141,7 +142,7 @@ SELECT 'cardholders' AS table_name, 'birth_year' AS column_name, count(*) AS row
        count(DISTINCT birth_year) AS distinct_count,
        count(birth_year) = count(*) AND count(DISTINCT birth_year) = count(*) AS is_unique,
        count(DISTINCT birth_year) <= 1 AS is_constant,
-       CAST(min(birth_year) AS VARCHAR) AS min_value, CAST(max(birth_year) AS VARCHAR) AS max_value
+       CAST(NULL AS VARCHAR) AS min_value, CAST(NULL AS VARCHAR) AS max_value
 FROM cardholders
 UNION ALL
 SELECT 'cardholders' AS table_name, 'birth_month' AS column_name, count(*) AS row_count,
@@ -150,7 +151,7 @@ SELECT 'cardholders' AS table_name, 'birth_month' AS column_name, count(*) AS ro
        count(DISTINCT birth_month) AS distinct_count,
        count(birth_month) = count(*) AND count(DISTINCT birth_month) = count(*) AS is_unique,
        count(DISTINCT birth_month) <= 1 AS is_constant,
-       CAST(min(birth_month) AS VARCHAR) AS min_value, CAST(max(birth_month) AS VARCHAR) AS max_value
+       CAST(NULL AS VARCHAR) AS min_value, CAST(NULL AS VARCHAR) AS max_value
 FROM cardholders
 UNION ALL
 SELECT 'cardholders' AS table_name, 'gender' AS column_name, count(*) AS row_count,
@@ -168,7 +169,7 @@ SELECT 'cardholders' AS table_name, 'address' AS column_name, count(*) AS row_co
        count(DISTINCT address) AS distinct_count,
        count(address) = count(*) AND count(DISTINCT address) = count(*) AS is_unique,
        count(DISTINCT address) <= 1 AS is_constant,
-       CAST(min(address) AS VARCHAR) AS min_value, CAST(max(address) AS VARCHAR) AS max_value
+       CAST(NULL AS VARCHAR) AS min_value, CAST(NULL AS VARCHAR) AS max_value
 FROM cardholders
 UNION ALL
 SELECT 'cardholders' AS table_name, 'latitude' AS column_name, count(*) AS row_count,
@@ -195,7 +196,7 @@ SELECT 'cardholders' AS table_name, 'per_capita_income' AS column_name, count(*)
        count(DISTINCT per_capita_income) AS distinct_count,
        count(per_capita_income) = count(*) AND count(DISTINCT per_capita_income) = count(*) AS is_unique,
        count(DISTINCT per_capita_income) <= 1 AS is_constant,
-       CAST(min(per_capita_income) AS VARCHAR) AS min_value, CAST(max(per_capita_income) AS VARCHAR) AS max_value
+       CAST(NULL AS VARCHAR) AS min_value, CAST(NULL AS VARCHAR) AS max_value
 FROM cardholders
 UNION ALL
 SELECT 'cardholders' AS table_name, 'yearly_income' AS column_name, count(*) AS row_count,
@@ -276,7 +277,7 @@ SELECT 'payment_cards' AS table_name, 'card_number' AS column_name, count(*) AS
        count(DISTINCT card_number) AS distinct_count,
        count(card_number) = count(*) AND count(DISTINCT card_number) = count(*) AS is_unique,
        count(DISTINCT card_number) <= 1 AS is_constant,
-       CAST(min(card_number) AS VARCHAR) AS min_value, CAST(max(card_number) AS VARCHAR) AS max_value
+       CAST(NULL AS VARCHAR) AS min_value, CAST(NULL AS VARCHAR) AS max_value
 FROM payment_cards
 UNION ALL
 SELECT 'payment_cards' AS table_name, 'expires' AS column_name, count(*) AS row_count,
@@ -294,7 +295,7 @@ SELECT 'payment_cards' AS table_name, 'cvv' AS column_name, count(*) AS row_coun
        count(DISTINCT cvv) AS distinct_count,
        count(cvv) = count(*) AND count(DISTINCT cvv) = count(*) AS is_unique,
        count(DISTINCT cvv) <= 1 AS is_constant,
-       CAST(min(cvv) AS VARCHAR) AS min_value, CAST(max(cvv) AS VARCHAR) AS max_value
+       CAST(NULL AS VARCHAR) AS min_value, CAST(NULL AS VARCHAR) AS max_value
 FROM payment_cards
 UNION ALL
 SELECT 'payment_cards' AS table_name, 'has_chip' AS column_name, count(*) AS row_count,
@@ -339,7 +340,7 @@ SELECT 'payment_cards' AS table_name, 'year_pin_last_changed' AS column_name, co
        count(DISTINCT year_pin_last_changed) AS distinct_count,
        count(year_pin_last_changed) = count(*) AND count(DISTINCT year_pin_last_changed) = count(*) AS is_unique,
        count(DISTINCT year_pin_last_changed) <= 1 AS is_constant,
-       CAST(min(year_pin_last_changed) AS VARCHAR) AS min_value, CAST(max(year_pin_last_changed) AS VARCHAR) AS max_value
+       CAST(NULL AS VARCHAR) AS min_value, CAST(NULL AS VARCHAR) AS max_value
 FROM payment_cards
 UNION ALL
 SELECT 'payment_cards' AS table_name, 'card_on_dark_web' AS column_name, count(*) AS row_count,
@@ -348,7 +349,7 @@ SELECT 'payment_cards' AS table_name, 'card_on_dark_web' AS column_name, count(*
        count(DISTINCT card_on_dark_web) AS distinct_count,
        count(card_on_dark_web) = count(*) AND count(DISTINCT card_on_dark_web) = count(*) AS is_unique,
        count(DISTINCT card_on_dark_web) <= 1 AS is_constant,
-       CAST(min(card_on_dark_web) AS VARCHAR) AS min_value, CAST(max(card_on_dark_web) AS VARCHAR) AS max_value
+       CAST(NULL AS VARCHAR) AS min_value, CAST(NULL AS VARCHAR) AS max_value
 FROM payment_cards
 UNION ALL
 SELECT 'merchant_codes' AS table_name, 'mcc_code' AS column_name, count(*) AS row_count,
