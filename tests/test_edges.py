@@ -62,6 +62,7 @@ def test_money_is_exact_and_signed(spark):
         "-77.00", "59696.00", "0.00", "12.50", None]
 
 
+# Deliberately unreadable money texts, made up for the test.
 @pytest.mark.parametrize("bad", ["$1,200", "12 dollars", "$"])
 def test_unreadable_money_fails(spark, bad):
     with pytest.raises(Exception, match="unreadable money"):

@@ -20,6 +20,8 @@ def _write(path, text):
     return path
 
 
+# Made-up label objects for the tests, including odd values (NULL, 'yes',
+# 'Unknown') and a repeated key.
 LABELS_FLAT = '{"target": {"11": "Yes", "12": "No", "13": null, "11": "Yes", "14": "yes", "15": "Unknown"}}'
 LABELS_PRETTY = """{
   "target": {
@@ -57,6 +59,7 @@ def test_label_object_read_in_parallel_pieces(spark, scratch_dir):
 
 
 def test_mcc_object_decodes_text_and_last_key_wins(spark, scratch_dir):
+    # Made-up lookup with escapes, a comma, trailing spaces and a repeated key.
     text = ('{"5812": "Restaurants, \\"fine\\" dining", "3722": "Caf\\u00e9 \\\\ bar  ",\n'
             ' "5812": "Eating places, restaurants"}')
     got = dict(tuple(r) for r in read_mcc_object(
@@ -77,6 +80,8 @@ def _raw_transactions(spark, extra=()):
 
 def test_csv_round_trip_keeps_text_exact(spark, scratch_dir):
     import datetime as dt
+    # Made-up rows with deliberately awkward text: quotes, a comma, a line
+    # break, leading / trailing / double spaces, an empty string and accents.
     odd = [(201, dt.datetime(2019, 1, 2, 3, 4, 5), 1, 10, "$1.00", "Chip Transaction", 5,
             ' Quote "City",\nLine  ', "", None, 5411, "Wrong PIN,Insufficient Funds"),
            (202, dt.datetime(2019, 1, 2, 3, 4), 1, 10, "$2.00", "Chip Transaction", 5,
