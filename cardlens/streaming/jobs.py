@@ -22,8 +22,8 @@ from cardlens.operators.fact import fact_transactions
 from cardlens.operators.staging import stage_fraud_labels, stage_transactions
 from cardlens.sources.raw import read_parquet_feed
 from cardlens.schemas import RAW_LABELS
-from cardlens.streaming.sources import (latest_by_key, run_to_end, transaction_stream,
-                                        upsert_log_writer)
+from cardlens.streaming.sources import (latest_by_key, read_or_empty, run_to_end,
+                                        transaction_stream, upsert_log_writer)
 
 
 def _labels(spark: SparkSession, labels) -> DataFrame:
@@ -67,7 +67,7 @@ def append_fact(spark: SparkSession, source: str, labels, table: str,
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(table))
     run_to_end(query)
-    return spark.read.parquet(table)
+    return read_or_empty(spark, table, fact.schema)
 
 
 def _maintain(spark, groups: DataFrame, keys, values, table, checkpoint) -> DataFrame:
@@ -76,7 +76,7 @@ def _maintain(spark, groups: DataFrame, keys, values, table, checkpoint) -> Data
              .foreachBatch(upsert_log_writer(table))
              .trigger(availableNow=True).start())
     run_to_end(query)
-    return latest_by_key(spark, table, keys, values)
+    return latest_by_key(spark, table, keys, values, groups.schema)
 
 
 def monthly_totals(spark: SparkSession, source: str, table: str, checkpoint: str,

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cardlens.schemas import RAW_TRANSACTIONS
 from cardlens.sources.raw import check_schema
@@ -25,7 +27,12 @@ def transaction_stream(spark: SparkSession, source: str,
     if pattern:
         batch = batch.option("pathGlobFilter", pattern)
         reader = reader.option("pathGlobFilter", pattern)
-    check_schema(batch.parquet(folder).schema, RAW_TRANSACTIONS, source)
+    try:
+        present = batch.parquet(folder).schema
+    except AnalysisException:
+        present = None  # nothing has landed yet; the declared schema applies
+    if present is not None:
+        check_schema(present, RAW_TRANSACTIONS, source)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -51,9 +58,24 @@ def upsert_log_writer(path: str):
     return write
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was written yet."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def latest_by_key(spark: SparkSession, path: str, keys: list[str],
-                  values: list[str]) -> DataFrame:
+                  values: list[str], schema: StructType | None = None) -> DataFrame:
     """Current value of every group: its row from the latest batch that changed it."""
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema).select(*keys, *values)
     log = spark.read.parquet(path)
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v)

@@ -90,3 +90,15 @@ def test_bucketed_labels_give_the_same_fact(spark, tmp_path):
                                str(tmp_path / "fact"), str(tmp_path / "ck"))
     ok, msg = rows_equal(fact.collect(), StarModel(spark, src).fact.collect())
     assert ok, msg
+
+
+def test_empty_landing_folder(spark, tmp_path):
+    src = write_feeds(spark, str(tmp_path / "feeds"))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    labels = os.path.join(src, "fraud_labels.parquet")
+    work = str(tmp_path / "work")
+    fact = streams.append_fact(spark, str(landing), labels, work + "/f", work + "/f_ck")
+    months = streams.monthly_totals(spark, str(landing), work + "/m", work + "/m_ck")
+    assert fact.count() == 0 and months.count() == 0
+    assert months.columns == ["year_month", "monthly_value", "monthly_txns"]
