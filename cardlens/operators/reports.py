@@ -234,3 +234,25 @@ def fraud_by_error_category(fact: DataFrame) -> DataFrame:
     rows = fact.select(F.explode_outer(errors).alias("error"), "amount", "is_fraud")
     g = aggregate_measures(rows, ["error"], FRAUD_MEASURES)
     return g.select("error", *FRAUD_MEASURES)
+
+
+def refund_share_by_channel(transactions: DataFrame) -> DataFrame:
+    """Refunds per channel and month beside gross spend: refunds are negative
+    amounts and net off every value figure, so their share shows how much
+    gross spend a channel gives back.  Over staged transactions, repeats
+    counted; months are those of the transaction date."""
+    amount = F.col("amount")
+    rows = transactions.select(
+        "channel", F.date_format(F.to_date("transaction_ts"), "yyyy-MM").alias("year_month"),
+        amount)
+    g = (rows.groupBy("channel", "year_month")
+         .agg(F.count(F.lit(1)).alias("txn_count"),
+              F.count_if(amount < 0).alias("refund_txns"),
+              F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0))
+              .cast("decimal(22,2)").alias("gross_value"),
+              F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0))
+              .cast("decimal(22,2)").alias("refund_value"),
+              F.sum(amount).cast("decimal(22,2)").alias("net_value")))
+    return g.select("channel", "year_month", "txn_count", "refund_txns", "gross_value",
+                    "refund_value", "net_value",
+                    ratio(-F.col("refund_value"), F.col("gross_value")).alias("refund_share"))

@@ -542,3 +542,8 @@ def customer_recency_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_by_error_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate and exposure of rows carrying each single error, beside error-free rows."""
     return reports.fraud_by_error_category(_model(spark, data_dir).fact)
+
+
+def refund_share_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refund count and value per channel and month beside gross spend."""
+    return reports.refund_share_by_channel(_model(spark, data_dir).transactions)
