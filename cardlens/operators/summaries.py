@@ -106,3 +106,53 @@ def value_concentration(customers: DataFrame) -> DataFrame:
         "value_decile", "customers", "total_value", "txn_count",
         ratio(F.col("total_value"), F.sum("total_value").over(everything))
         .alias("value_share"))
+
+
+def yearly_deciles(fact: DataFrame) -> DataFrame:
+    """(year, client_id, total_value, value_decile): customers ranked within
+    each calendar year of activity, ties by client_id, cut as NTILE(10).
+
+    One global distributed ranking over (year, value, client) is shifted by
+    the number of customers in earlier years; the per-year counts form a
+    table with one row per year.
+    """
+    per_year = (fact.where(F.col("client_id").isNotNull())
+                .groupBy(F.year("date_key").cast("long").alias("year"), "client_id")
+                .agg(F.sum("amount").alias("total_value")))
+    ranked = global_row_number(
+        per_year, [F.col("year").asc_nulls_last(), F.col("total_value").desc_nulls_last(),
+                   F.col("client_id").asc()], rank_col="_rank", count_col="_all")
+    # One row per year: bounded by the calendar span.
+    counts = ranked.groupBy("year").agg(F.count(F.lit(1)).alias("_in_year"))
+    earlier = Window.orderBy(F.col("year").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = counts.select(F.col("year").alias("_year"), "_in_year",
+                           F.coalesce(F.sum("_in_year").over(earlier), F.lit(0)).alias("_start"))
+    within = ranked.join(F.broadcast(starts), F.col("year").eqNullSafe(F.col("_year")))
+    rank_in_year = F.col("_rank") - F.col("_start")
+    return within.select("year", "client_id", "total_value",
+                         ntile_of(rank_in_year, F.col("_in_year"), DECILES)
+                         .alias("value_decile"))
+
+
+def decile_migration(fact: DataFrame) -> DataFrame:
+    """Customers moving between value deciles from each year to the next.
+
+    For every year Y with activity in Y + 1: one row per (from_decile,
+    to_decile) with the customers making that move; from_decile NULL means
+    new in Y + 1, to_decile NULL means no activity in Y + 1.
+    """
+    deciles = yearly_deciles(fact).where(F.col("year").isNotNull())
+    years = deciles.select("year").distinct()
+    # Only year pairs where both years have activity.
+    pairs = years.select(F.col("year").alias("from_year")).join(
+        years.select((F.col("year") - 1).alias("from_year")), "from_year")
+    this = deciles.select(F.col("year").alias("from_year"), "client_id",
+                          F.col("value_decile").alias("from_decile"))
+    nxt = deciles.select((F.col("year") - 1).alias("from_year"), "client_id",
+                         F.col("value_decile").alias("to_decile"))
+    moves = this.join(nxt, ["from_year", "client_id"], "full_outer").join(
+        F.broadcast(pairs), "from_year", "left_semi")
+    return (moves.groupBy("from_year", "from_decile", "to_decile")
+            .agg(F.count(F.lit(1)).alias("customers"))
+            .select(F.col("from_year").alias("year"), "from_decile", "to_decile", "customers"))

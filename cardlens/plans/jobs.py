@@ -547,3 +547,8 @@ def fraud_by_error_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_share_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund count and value per channel and month beside gross spend."""
     return reports.refund_share_by_channel(_model(spark, data_dir).transactions)
+
+
+def decile_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between yearly value deciles from each year to the next."""
+    return summaries.decile_migration(_model(spark, data_dir).fact)
