@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.llm import decontamination, language, mixing, neighbours, sharding, simhash, substrings, toxicity
+from cardlens.llm import (decontamination, language, mixing, neighbours, secrets, sharding, simhash, substrings,
+                          surrogates, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +60,27 @@ def toxic_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All texts with personal data replaced by surrogates.
+
+    The key comes from the setting ``spark.cardlens.surrogateKey``; without it,
+    surrogates can be recomputed by anyone who knows a value.
+    """
+    key = spark.conf.get("spark.cardlens.surrogateKey", "")
+    return surrogates.replace_personal_data(_table(spark, data_dir, "documents"), key)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts, a digest and all positions."""
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind):
+        return lambda s: s["kind"] == kind
+    base = [r.kind for r in secrets.BASE_RULES]
+    counts = [F.size(F.filter("spans", of_kind(k))).cast("long").alias(f"n_{k}") for k in base]
+    return secrets.find_secrets(_table(spark, data_dir, "documents")).select(
+        "doc_id", *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
