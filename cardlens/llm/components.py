@@ -2,8 +2,8 @@
 
 Alternates the two star operations of Kiveris et al. ("Connected Components in
 MapReduce and Beyond", 2014): every node is linked to the smallest node it
-knows, until each component is a star around its smallest node. Each pass cuts
-the lineage with ``checkpoint()``, so a lost executor repeats one pass at most.
+knows, until each component is a star around its smallest node. Each pass is
+written as a table, so a lost executor repeats one pass at most.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.session import work_root
+from cardlens.llm.tables import Stored
 
 
 def _larger_to_least(links: DataFrame) -> DataFrame:
@@ -36,14 +36,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     and links of a node to itself are ignored. Returns ``node`` and ``component``
     for every node but the smallest of each component.
     """
-    work_root(links.sparkSession)
-    now = (links.toDF("a", "b").dropna()
-           .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-           .where("a > b").distinct().checkpoint())
+    now = Stored(links.toDF("a", "b").dropna()
+                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                 .where("a > b").distinct())
     seen = None
     while True:
-        now = _smaller_to_least(_larger_to_least(now)).checkpoint()
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        last, now = now, Stored(_smaller_to_least(_larger_to_least(now.rows)))
+        last.drop()
+        state = now.rows.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
-            return now.toDF("node", "component")
+            return now.rows.toDF("node", "component")
         seen = state

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.llm.tables import stored
 from cardlens.llm.words import WORD_PATTERN
-from cardlens.session import work_root
 
 
 def _joined(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -87,11 +87,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     without a source form one source. Reruns give the same result, also for rows
     that repeat an id.
     """
-    work_root(docs.sparkSession)
-    sized = docs.select(
+    sized = stored(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_col), F.length(text_col)).alias("order")).checkpoint()
+        F.xxhash64(F.lit(seed), F.col(id_col), F.length(text_col)).alias("order")))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, total_share, max_repeats)
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.session import work_root
+from cardlens.llm.tables import stored
+
 
 #: Vectors and queries that one task compares at a time, at most.
 BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 4096
@@ -125,7 +126,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     vector count once.
     """
     spark = vectors.sparkSession
-    work_root(spark)
     rows = (vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
                            is_query.alias("asks")).where(F.col("id").isNotNull() & usable(F.col("vector"))))
     sizes = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -148,7 +148,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     def cell_of(found: pa.Array) -> pa.Array:
         return pa.array(index.cells(_matrix(found)), pa.int32()) if len(found) else pa.array([], pa.int32())
 
-    filed = distinct.withColumn("cell", cell_of("vector")).checkpoint()
+    filed = stored(distinct.withColumn("cell", cell_of("vector")))
     held = np.zeros(len(index.first) * len(index.second), np.int64)
     for r in filed.groupBy("cell").count().collect():  # a row per cell
         held[r.cell] = r["count"]

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from cardlens.llm.components import connected_components
+from cardlens.llm.tables import stored
 from cardlens.llm.words import utf8
-from cardlens.session import work_root
 
 SEED = 42
 BYTES = 8
@@ -101,7 +101,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     if not 0 <= max_bits <= BYTES - 4:
         raise ValueError("max_bits must lie between 0 and 4")
-    work_root(docs.sparkSession)
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
@@ -112,7 +111,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pa.array([[{"a": a, "b": b} for a, b in bucket_links(x.values.to_numpy(), max_bits)] for x in lists],
                         pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    marked = docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col)).alias("fingerprint")).checkpoint()
+    marked = stored(docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col)).alias("fingerprint")))
     distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("least_id"))
     masks = [sum(0xFF << 8 * p for p in t) for t in TRIPLES]
     keys = F.array(*(F.struct(F.lit(i).cast("byte").alias("triple"), F.col("fingerprint").bitwiseAND(

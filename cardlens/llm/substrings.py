@@ -12,7 +12,6 @@ same part, so no repetition is lost, and only about one part in ten is shuffled.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.llm.tables import stored
 from cardlens.llm.words import utf8, word_hashes
-from cardlens.session import work_root
 
 #: Odd multiplier of the rolling window hash, modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
@@ -96,7 +95,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     of each removed stretch). Null and empty texts have no words. Rows that
     repeat an id and text are copies of each other and lose their long passages.
     """
-    work_root(docs.sparkSession)
     half = (window + 1) // 2
     inside = window - half + 1
 
@@ -117,7 +115,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     texts = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"),
                         F.col(text_col).alias("text"))
-    candidates = _repeated(_windows(texts.select("key", "text"), first_level)).checkpoint()
+    candidates = stored(_repeated(_windows(texts.select("key", "text"), first_level)))
     repeated = _repeated(_windows(texts.join(candidates, "key"), last_level))
 
     @F.arrow_udf("n_words long, n_removed long, kept string, spans array<struct<start:int,end:int>>")

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlens.session import work_root
+from cardlens.llm.tables import stored
+
 
 #: Forms of address before a name, by the gender that they tell.
 TITLES = {
@@ -99,14 +100,15 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
 def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
     """Give each distinct ``kind`` and ``value`` a surrogate that no other has and that isn't real."""
-    now = values.select("kind", "value", F.lit(0).alias("attempt")).distinct().checkpoint()
+    now = stored(values.select("kind", "value", F.lit(0).alias("attempt")).distinct())
     while True:
         drawn = now.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key))
         real = now.select(F.col("kind").alias("real_kind"), F.col("value").alias("real_value"))
         rank = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("attempt", "value"))
         judged = drawn.withColumn("rank", rank).join(
             real, (F.col("real_value") == F.col("surrogate")) & (F.col("real_kind") == F.col("kind")), "left")
-        judged = judged.select("kind", "value", "attempt", "surrogate", (F.col("real_kind").isNotNull() | (F.col("rank") > 1)).alias("clash")).checkpoint()
+        clash = F.col("real_kind").isNotNull() | (F.col("rank") > 1)
+        judged = stored(judged.select("kind", "value", "attempt", "surrogate", clash.alias("clash")))
         if not judged.where("clash").limit(1).count():
             return judged.select("kind", "value", "surrogate")
         now = judged.select("kind", "value", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
@@ -128,10 +130,9 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     Returns one row per input row: the id, the new ``text`` and ``n_replaced``.
     Texts without personal data, null and empty ones stay as they are.
     """
-    work_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     held = F.coalesce(F.col("text").rlike(PERSONAL), F.lit(False))
-    found = _mentions(texts.where(held)).select(F.xxhash64("id", "text").alias("row"), "id", "gaps", "found").checkpoint()
+    found = stored(_mentions(texts.where(held)).select(F.xxhash64("id", "text").alias("row"), "id", "gaps", "found"))
     listed = found.select("row", F.explode(F.array_distinct(F.transform("found", lambda m: F.struct(m["kind"], m["value"])))).alias("m"))
     chosen = (listed.select("row", "m.*").distinct().join(distinct_surrogates(listed.select("m.*"), key), ["kind", "value"])
               .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "kind", "value"), "surrogate"))).alias("chosen")))
