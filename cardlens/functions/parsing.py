@@ -19,9 +19,13 @@ def _strict(raw: Column, parsed: Column, what: str) -> Column:
 
 
 def money(raw: Column) -> Column:
-    """'$' signs removed, then an exact signed decimal(12,2): '$-77.00' -> -77.00."""
-    parsed = F.replace(raw, F.lit("$"), F.lit("")).try_cast(MONEY)
-    return _strict(raw, parsed, "money")
+    """'$' signs removed, then an exact signed decimal(12,2): '$-77.00' -> -77.00.
+
+    Text that decimal(12,2) can't hold exactly, such as '$1.005', is unreadable.
+    """
+    plain = F.replace(raw, F.lit("$"), F.lit(""))
+    parsed = plain.try_cast(MONEY)
+    return _strict(raw, F.when(parsed == plain.try_cast("decimal(38,18)"), parsed), "money")
 
 
 def month_start(raw: Column) -> Column:

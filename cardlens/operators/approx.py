@@ -39,7 +39,7 @@ def approx_distinct_merchants_by_state(raw_transactions: DataFrame) -> DataFrame
 def approx_amount_quantiles_by_mcc_group(raw_transactions: DataFrame,
                                          mcc: DataFrame) -> DataFrame:
     # The lookup of merchant codes is bounded by the four-digit code space.
-    groups = F.broadcast(mcc.select("mcc_code", mcc_group(F.col("mcc_code")).alias("mcc_group")))
+    groups = mcc.select("mcc_code", mcc_group(F.col("mcc_code")).alias("mcc_group"))
     rows = (raw_transactions.select(F.col("mcc").alias("mcc_code"),
                                     money(F.col("amount")).alias("amount"))
             .join(groups, "mcc_code", "left"))

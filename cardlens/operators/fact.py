@@ -36,12 +36,11 @@ DIMENSION_ATTRIBUTES = {
                           "day_of_week", "day_name", "is_weekend")),
 }
 
-# Dimensions whose size is bounded whatever the data volume: merchant codes
-# are four-digit codes and the calendar is a fixed span of days.  Only these
-# are broadcast by hint; customers and cards grow with the business and are
-# left to the planner, which broadcasts them only under the measured size
-# threshold and otherwise shuffles (with skew splitting for hot customers).
-BOUNDED_DIMENSIONS = ("mcc", "date")
+# The calendar is a fixed span of days, whatever the data volume, so it alone is
+# broadcast by hint. The others are left to the planner, which broadcasts them
+# under the measured size threshold and otherwise shuffles (with skew splitting
+# for hot customers).
+BOUNDED_DIMENSIONS = ("date",)
 
 STAR_ATTRIBUTES = ("age_band", "income_band", "credit_band", "gender", "card_brand",
                    "card_type", "has_chip", "mcc_group", "year_month", "day_name",

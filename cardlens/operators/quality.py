@@ -79,25 +79,28 @@ def fraud_rate_reconciliation(coverage: DataFrame, portfolio: DataFrame) -> Data
     return both.select("fraud_rate_pct", "fraud_rate", agree.alias("agree"))
 
 
-def _orphan_rows(fact: DataFrame, key: str, dim: DataFrame, dim_key: str,
-                 alias: str) -> DataFrame:
-    """Fact rows whose key has no dimension row; a NULL key is an orphan."""
-    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    orphans = per_key.join(dim.select(F.col(dim_key).alias(key)).distinct(), key, "left_anti")
-    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias(alias))
-
-
 def fk_orphans(fact: DataFrame, dims) -> DataFrame:
-    parts = [
-        _orphan_rows(fact, "client_id", dims["customer"], "client_id", "bad_customer_fk"),
-        _orphan_rows(fact, "card_id", dims["card"], "card_id", "bad_card_fk"),
-        _orphan_rows(fact, "mcc_code", F.broadcast(dims["mcc"]), "mcc_code", "bad_mcc_fk"),
-        _orphan_rows(fact, "date_key", F.broadcast(dims["date"]), "date_key", "bad_date_fk"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(p)
-    return out
+    """Fact rows whose key has no dimension row, per dimension; a NULL key is an orphan.
+
+    The fact is read once and summed per customer and card before those two
+    dimensions are joined.
+    """
+    def keys(name: str, key: str) -> DataFrame:
+        return dims[name].select(F.col(key), F.lit(True).alias(f"_{name}")).distinct()
+
+    missing = {name: F.col(f"_{name}").isNull() for name in ("customer", "card", "mcc", "date")}
+    per_card = (fact.select("client_id", "card_id", "mcc_code", "date_key")
+                .join(keys("mcc", "mcc_code"), "mcc_code", "left")
+                .join(keys("date", "date_key"), "date_key", "left")
+                .groupBy("client_id", "card_id")
+                .agg(F.count(F.lit(1)).alias("_rows"), F.count_if(missing["mcc"]).alias("_bad_mcc"),
+                     F.count_if(missing["date"]).alias("_bad_date")))
+    found = (per_card.join(keys("customer", "client_id"), "client_id", "left")
+             .join(keys("card", "card_id"), "card_id", "left"))
+    sums = {"bad_customer_fk": F.when(missing["customer"], F.col("_rows")),
+            "bad_card_fk": F.when(missing["card"], F.col("_rows")),
+            "bad_mcc_fk": F.col("_bad_mcc"), "bad_date_fk": F.col("_bad_date")}
+    return found.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in sums.items()))
 
 
 def orphan_labels(labels: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -126,10 +129,16 @@ def duplicate_label_ids(raw_labels: DataFrame, raw_transactions: DataFrame) -> D
 
 def duplicate_transaction_ids(raw_transactions: DataFrame) -> DataFrame:
     """Transaction ids delivered more than once, whether all copies are equal
-    in every column (NULLs equal), and the value the repeats add."""
+    in every column (NULLs equal), and the value the repeats add.
+
+    Ids are counted first, so that only rows of repeated ids are compared whole.
+    """
+    repeated = (raw_transactions.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("id"))
     whole_row = F.struct(*[F.col(c) for c in raw_transactions.columns])
     amount = F.replace(F.col("amount"), F.lit("$"), F.lit("")).try_cast(MONEY)
-    per_id = (raw_transactions.groupBy(F.col("id").alias("transaction_id"))
+    per_id = (raw_transactions.join(repeated, "id", "left_semi")
+              .groupBy(F.col("id").alias("transaction_id"))
               .agg(F.count(F.lit(1)).alias("copies"),
                    F.count_distinct(whole_row).alias("_versions"),
                    F.max(amount).alias("_amount"))
@@ -178,8 +187,8 @@ def card_owner_orphans(card_dim: DataFrame, customer_dim: DataFrame,
 
 
 # Rules a raw text value must follow for staging to read it as intended.
-MONEY_PATTERN = r"^\$-?[0-9]{1,10}(\.[0-9]{1,2})?$"
-MONTH_PATTERN = r"^(0?[1-9]|1[0-2])/[0-9]{4}$"
+MONEY_PATTERN = r"^\$-?[0-9]{1,10}(\.[0-9]{1,2})?\z"
+MONTH_PATTERN = r"^(0?[1-9]|1[0-2])/[0-9]{4}\z"
 USE_CHIP_VALUES = ("Swipe Transaction", "Chip Transaction", "Online Transaction")
 HAS_CHIP_VALUES = ("YES", "NO")
 LABEL_VALUES = ("Yes", "No")

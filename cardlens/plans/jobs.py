@@ -10,6 +10,8 @@ earlier copy, and return the table as read back from storage.
 from __future__ import annotations
 
 import logging
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from cardlens.operators import (approx, measures, profiling, quality, reports,
                                 summaries)
 from cardlens.operators.fact import star_join
-from cardlens.plans.model import StarModel
+from cardlens.plans.model import BuiltModel, StarModel
 from cardlens.session import job_path
 
 log = logging.getLogger("cardlens")
@@ -32,8 +34,22 @@ def write_table(df: DataFrame, path: str, compression: str | None = None) -> Dat
     return df.sparkSession.read.parquet(path)
 
 
+_BUILD: ContextVar[str | None] = ContextVar("build", default=None)
+
+
+@contextmanager
+def reading_build(build_dir: str):
+    """Inside this context, jobs read the tables of a finished build instead of the raw feeds."""
+    token = _BUILD.set(build_dir)
+    try:
+        yield
+    finally:
+        _BUILD.reset(token)
+
+
 def _model(spark, data_dir) -> StarModel:
-    return StarModel(spark, data_dir)
+    build_dir = _BUILD.get()
+    return BuiltModel(spark, data_dir, build_dir) if build_dir else StarModel(spark, data_dir)
 
 
 def _persist(spark, data_dir, layer, name, df, compression=None) -> DataFrame:
@@ -461,9 +477,12 @@ def exported_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 _STREAM_STATE_VERSION = "v2"
 
 
-def _feed_stream(data_dir: str) -> str:
-    """The transaction feed of ``data_dir`` as a stream source."""
-    return f"{data_dir.rstrip('/')}::card_transactions.parquet"
+def _feed_stream(spark: SparkSession, data_dir: str) -> str:
+    """The transaction feed of ``data_dir``, a file or a folder of files, as a stream source."""
+    from cardlens.sources.raw import feed_path
+    from cardlens.streaming.sources import is_folder
+    feed = feed_path(data_dir, "card_transactions")
+    return feed if is_folder(spark, feed) else f"{data_dir.rstrip('/')}::card_transactions.parquet"
 
 
 def _stream_paths(spark, data_dir, name):
@@ -476,7 +495,7 @@ def streaming_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardlens.sources.raw import feed_path
     from cardlens.streaming import jobs as streams
     table, ckpt = _stream_paths(spark, data_dir, "fact_append")
-    return streams.append_fact(spark, _feed_stream(data_dir),
+    return streams.append_fact(spark, _feed_stream(spark, data_dir),
                                feed_path(data_dir, "fraud_labels"), table, ckpt)
 
 
@@ -485,7 +504,7 @@ def streaming_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardlens.sources.raw import feed_path
     from cardlens.streaming import jobs as streams
     table, ckpt = _stream_paths(spark, data_dir, "monthly_trend")
-    return streams.monthly_totals(spark, _feed_stream(data_dir), table, ckpt)
+    return streams.monthly_totals(spark, _feed_stream(spark, data_dir), table, ckpt)
 
 
 def streaming_channel_daily_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -493,7 +512,7 @@ def streaming_channel_daily_fraud(spark: SparkSession, data_dir: str) -> DataFra
     from cardlens.sources.raw import feed_path
     from cardlens.streaming import jobs as streams
     table, ckpt = _stream_paths(spark, data_dir, "channel_daily_fraud")
-    return streams.channel_daily_fraud(spark, _feed_stream(data_dir),
+    return streams.channel_daily_fraud(spark, _feed_stream(spark, data_dir),
                                        feed_path(data_dir, "fraud_labels"), table, ckpt)
 
 
@@ -502,7 +521,7 @@ def streaming_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardlens.sources.raw import feed_path
     from cardlens.streaming import jobs as streams
     table, ckpt = _stream_paths(spark, data_dir, "customer_totals")
-    return streams.customer_totals(spark, _feed_stream(data_dir),
+    return streams.customer_totals(spark, _feed_stream(spark, data_dir),
                                    feed_path(data_dir, "fraud_labels"), table, ckpt)
 
 

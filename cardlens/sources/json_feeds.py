@@ -4,9 +4,9 @@ Fraud labels arrive as ``{"target": {"<transaction id>": "Yes" | "No", ...}}``,
 one object with millions of members: far too large to parse as one value.
 The file is read as text split at commas, which Spark reads in parallel
 byte ranges; every piece then holds at most one member, whose key and value
-are taken out with a regular expression.  This relies on label values
-holding no commas (they are short codes such as Yes / No) and on the numeric
-keys occurring only inside ``target``.  Line breaks and indentation do not
+are taken out with a regular expression.  A label that holds a comma is cut,
+but its key stays in the first piece, and a cut label can't be "Yes".  Numeric
+keys must occur only inside ``target``.  Line breaks and indentation do not
 matter, so pretty-printed and single-line files read the same.
 
 The merchant-code lookup is bounded by the four-digit code space, so it is
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger("cardlens")
 
-# One member of the label object: a quoted decimal key, then a JSON string
-# (escapes allowed) or null.
-LABEL_MEMBER = r'"([0-9]+)"\s*:\s*("(?:[^"\\]|\\.)*"|null)'
+# The key of one member of the label object, and a whole member marked as fraud.
+LABEL_KEY = r'"([0-9]+)"\s*:'
+FRAUD_MEMBER = r'"[0-9]+"\s*:\s*"Yes"'
 
 
 def read_label_object(spark: SparkSession, path: str, report: bool = False) -> DataFrame:
@@ -36,11 +36,10 @@ def read_label_object(spark: SparkSession, path: str, report: bool = False) -> D
     logged (one extra pass over the file).
     """
     pieces = spark.read.text(path, lineSep=",")
-    key = F.regexp_extract("value", LABEL_MEMBER, 1)
-    value = F.regexp_extract("value", LABEL_MEMBER, 2)
+    key = F.regexp_extract("value", LABEL_KEY, 1)
     rows = (pieces.where(key != "")
             .select(key.cast("long").alias("transaction_id"),
-                    (value == F.lit('"Yes"')).cast("int").alias("is_fraud")))
+                    F.col("value").rlike(FRAUD_MEMBER).cast("int").alias("is_fraud")))
     if report:
         log.info("label feed %s: %d entries read", path, rows.count())
     return rows

@@ -19,11 +19,12 @@ def transaction_stream(spark: SparkSession, source: str,
     ``source`` is a folder the feed's Parquet files land in, optionally
     followed by ``::`` and a file-name pattern (``folder::part-*.parquet``).
     The declared schema is checked against the files already present, then
-    imposed on the stream.
+    imposed on the stream. Files of any age are read: by default, Spark skips
+    those much older than the newest one.
     """
     folder, _, pattern = source.partition("::")
     batch = spark.read
-    reader = spark.readStream.schema(RAW_TRANSACTIONS)
+    reader = spark.readStream.schema(RAW_TRANSACTIONS).option("maxFileAge", "36500d")
     if pattern:
         batch = batch.option("pathGlobFilter", pattern)
         reader = reader.option("pathGlobFilter", pattern)
@@ -58,10 +59,19 @@ def upsert_log_writer(path: str):
     return write
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    fs, p = _file_system(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
