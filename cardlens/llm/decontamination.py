@@ -47,22 +47,27 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)
 
 
-def banded_edits(passage: bytes, text: bytes, width: int) -> int:
+def banded_edits(passage: bytes, text: bytes, width: int, budget: int) -> int:
     """Fewest edits that turn ``passage`` into a part of ``text``.
 
     Looks at alignments whose diagonals lie between 0 and ``width`` only; part
-    of the text before and after the copy is free.
+    of the text before and after the copy is free. Stops with a number above
+    ``budget`` as soon as none within it can follow.
     """
     a = np.frombuffer(passage, np.uint8)
     b = np.zeros(len(a) + width + 1, np.uint8)
     b[:min(len(text), len(b))] = np.frombuffer(text, np.uint8)[:len(b)]
+    differ = np.lib.stride_tricks.sliding_window_view(b, width + 1)[:len(a)] != a[:, None]
     steps = np.arange(width + 1)
-    far = len(a) + width
-    row = np.zeros(width + 1, np.int64)
-    for i, c in enumerate(a):
-        skipped = np.append(row[1:], far) + 1
-        row = np.minimum(row + (b[i:i + width + 1] != c), skipped)
-        row = np.minimum.accumulate(row - steps) + steps
+    row = np.zeros(width + 2, np.int64)
+    row[-1] = len(a) + width  # beyond the band
+    for i, unlike in enumerate(differ):
+        now = np.minimum(row[:-1] + unlike, row[1:] + 1)
+        now -= steps
+        np.minimum.accumulate(now, out=now)
+        row[:-1] = now + steps
+        if i % 8 == 7 and row.min() > budget:
+            break
     return int(row.min())
 
 
@@ -121,7 +126,7 @@ class PassageIndex:
             start = int(b) * width - (1 << 32)
             part = text[max(start, 0):start + 2 * width + len(self.texts[p])]
             edits = 0 if self.texts[p] in part else banded_edits(
-                self.texts[p], b"\0" * max(-start, 0) + part, 2 * width)
+                self.texts[p], b"\0" * max(-start, 0) + part, 2 * width, int(self.edits[p]))
             if edits <= self.edits[p]:
                 best[p] = min(edits, best.get(p, edits))
         return [(self.ids[p], e) for p, e in sorted(best.items())]
