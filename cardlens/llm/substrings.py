@@ -24,6 +24,8 @@ from cardlens.llm.words import utf8, word_hashes
 
 #: Odd multiplier of the rolling window hash, modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
+#: Windows that a task hands on together.
+ROWS_AT_A_TIME = 100_000
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -68,18 +70,27 @@ def _repeated(windows: DataFrame) -> DataFrame:
             .groupBy("key").agg(F.collect_set("start").alias("starts")))
 
 
+def _batch(found: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(("hash", "key", "start"), map(np.concatenate, zip(*found)))))
+
+
 def _windows(rows: DataFrame, hashes_of) -> DataFrame:
     """One row per window that ``hashes_of`` picks from a document's words."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             starts = batch.column("starts") if "starts" in batch.schema.names else [None] * len(batch)
             keys = batch.column("key").to_numpy()
+            found, held = [], 0
             for key, text, known in zip(keys, utf8(batch.column("text")), starts):
                 words = (text or b"").split()
                 at, hashes = hashes_of(word_hashes(words), None if known is None else known.values.to_numpy())
-                if len(at):
-                    yield pa.record_batch({"hash": hashes.view(np.int64), "key": np.full(len(at), key),
-                                           "start": at.astype(np.int32)})
+                found.append((hashes.view(np.int64), np.full(len(at), key), at.astype(np.int32)))
+                held += len(at)
+                if held > ROWS_AT_A_TIME:
+                    yield _batch(found)
+                    found, held = [], 0
+            if held:
+                yield _batch(found)
     return rows.mapInArrow(scan, "hash long, key long, start int")
 
 
