@@ -97,7 +97,7 @@ def _best(queries: pa.Table, vectors: pa.Table, k: int) -> Iterator[tuple]:
     """Each query's best vectors among those in cells that it visits."""
     points, cells = _matrix(vectors["vector"]), vectors["cell"].to_numpy()
     ids = vectors["ids"].to_pylist()
-    asked, visits = _matrix(queries["vector"]), queries["cells"].to_pylist()
+    asked, visits = _matrix(queries["query"]), queries["cells"].to_pylist()
     for part in range(0, len(asked), 256):
         scores = asked[part:part + 256] @ points.T
         for row, score in enumerate(scores, part):
@@ -162,10 +162,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     across = len(index.second)
     blocks = F.array(*(F.lit(int(n // BLOCK_VECTORS + 1)) for n in held.reshape(-1, across).sum(axis=1)))
     queries = rows.where("asks").select("id", "same").distinct()
-    asked = queries.select("same").distinct().join(filed.select("same", "vector"), "same")
+    asked = queries.select("same").distinct().join(filed.select("same", F.col("vector").alias("query")), "same")
     asked_blocks = queries.select("same").distinct().count() // BLOCK_QUERIES + 1
     strip = F.floor(F.col("cell") / across).cast("int")
-    left = (asked.withColumn("cells", visits("vector"))
+    left = (asked.withColumn("cells", visits("query"))
             .withColumn("strip", F.explode(F.array_distinct(F.transform("cells", lambda c: F.floor(c / across).cast("int")))))
             .withColumn("cells", F.expr(f"filter(cells, c -> c div {across} = strip)"))
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.get(blocks, F.col("strip")) - 1)))

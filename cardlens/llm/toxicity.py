@@ -158,7 +158,7 @@ def learn_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     toxic = np.array([r.label == 1 for r in rows], bool)
     documents = [set(WORD.findall(r.text.lower())) for r in rows]
     if not rows:
-        return SeverityModel({}, np.array([1.0]))
+        return SeverityModel({}, np.array([np.inf]))
     return SeverityModel.fit(documents, severity_grades(documents, toxic))
 
 
