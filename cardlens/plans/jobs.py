@@ -16,8 +16,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators import (approx, measures, profiling, quality, reports,
-                                summaries)
+from cardlens.operators import (approx, behaviour, measures, profiling, quality,
+                                reports, summaries)
 from cardlens.operators.fact import star_join
 from cardlens.plans.model import BuiltModel, StarModel
 from cardlens.session import job_path
@@ -571,3 +571,53 @@ def refund_share_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def decile_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers moving between yearly value deciles from each year to the next."""
     return summaries.decile_migration(_model(spark, data_dir).fact)
+
+
+# --- customers, cards and payments over time ------------------------------------------
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity and value of each month's new customers in every month since."""
+    return behaviour.customer_cohort_retention(_model(spark, data_dir).fact)
+
+
+def segment_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly growth in value per segment, split into its three causes."""
+    m = _model(spark, data_dir)
+    return behaviour.segment_growth_drivers(m.fact, m.dim_customer)
+
+
+def card_limit_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each card's monthly spending uses its limit."""
+    m = _model(spark, data_dir)
+    return behaviour.card_limit_utilisation(m.transactions, m.dim_card)
+
+
+def payment_error_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers retry, move on or give up after a failed payment."""
+    return behaviour.payment_error_recovery(_model(spark, data_dir).transactions)
+
+
+def fraud_control_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud that proposed controls would have caught, beside the value they disturb."""
+    m = _model(spark, data_dir)
+    return behaviour.fraud_control_backtest(m.fact, m.dims, m.customer_value)
+
+
+# --- tolerant load and report pages ----------------------------------------------------
+
+def clean_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A clean fact and a quarantine of the other transactions, with reasons."""
+    from cardlens.plans.clean_load import load_clean_fact
+    from cardlens.sources.raw import read_feeds
+    return load_clean_fact(read_feeds(spark, data_dir), job_path(spark, data_dir, "clean_load"))
+
+
+def report_pages_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three report pages from a finished build, which is made first if none is given."""
+    from cardlens.plans.build import rebuild_model
+    from cardlens.plans.report_pages import refresh_pages
+    build_dir = _BUILD.get()
+    if not build_dir:
+        build_dir = job_path(spark, data_dir, "build")
+        rebuild_model(spark, data_dir, build_dir)
+    return refresh_pages(BuiltModel(spark, data_dir, build_dir), job_path(spark, data_dir, "pages"))
