@@ -49,17 +49,25 @@ def repeated_ids(df: DataFrame, key: str) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
-def fact_fanout_check(fact: DataFrame, transactions: DataFrame,
-                      labels: DataFrame) -> DataFrame:
-    txn_ids = transactions.select("transaction_id").distinct()
-    repeated = repeated_ids(labels, "transaction_id").join(txn_ids, "transaction_id", "left_semi")
-    fact_rows = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
-    txn_rows = transactions.agg(F.count(F.lit(1)).alias("transaction_rows"))
-    rep = repeated.agg(F.count(F.lit(1)).alias("repeated_label_ids"))
-    return (fact_rows.crossJoin(txn_rows).crossJoin(rep)
-            .select("fact_rows", "transaction_rows",
-                    (F.col("fact_rows") - F.col("transaction_rows")).alias("extra_rows"),
-                    "repeated_label_ids"))
+def fact_fanout_check(transactions: DataFrame, labels: DataFrame,
+                      fact: DataFrame | None = None) -> DataFrame:
+    """Rows that the label join adds, and the transaction ids whose labels repeat.
+
+    Both sides are counted per id before they meet. With a written ``fact``, its
+    own rows are counted instead of the rows that the join should give.
+    """
+    ids = transactions.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_rows"))
+    copies = labels.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_labels"))
+    joined = F.col("_rows") * F.coalesce("_labels", F.lit(1))
+    found = ids.join(copies, "transaction_id", "left").agg(
+        F.coalesce(F.sum(joined), F.lit(0)).alias("fact_rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("transaction_rows"),
+        F.count_if(F.col("_labels") > 1).alias("repeated_label_ids"))
+    if fact is not None:
+        found = found.drop("fact_rows").crossJoin(fact.agg(F.count(F.lit(1)).alias("fact_rows")))
+    return found.select("fact_rows", "transaction_rows",
+                        (F.col("fact_rows") - F.col("transaction_rows")).alias("extra_rows"),
+                        "repeated_label_ids")
 
 
 def label_coverage(fact: DataFrame) -> DataFrame:

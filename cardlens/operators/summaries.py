@@ -143,16 +143,18 @@ def decile_migration(fact: DataFrame) -> DataFrame:
     new in Y + 1, to_decile NULL means no activity in Y + 1.
     """
     deciles = yearly_deciles(fact).where(F.col("year").isNotNull())
-    years = deciles.select("year").distinct()
-    # Only year pairs where both years have activity.
-    pairs = years.select(F.col("year").alias("from_year")).join(
-        years.select((F.col("year") - 1).alias("from_year")), "from_year")
-    this = deciles.select(F.col("year").alias("from_year"), "client_id",
-                          F.col("value_decile").alias("from_decile"))
-    nxt = deciles.select((F.col("year") - 1).alias("from_year"), "client_id",
-                         F.col("value_decile").alias("to_decile"))
-    moves = this.join(nxt, ["from_year", "client_id"], "full_outer").join(
-        F.broadcast(pairs), "from_year", "left_semi")
-    return (moves.groupBy("from_year", "from_decile", "to_decile")
-            .agg(F.count(F.lit(1)).alias("customers"))
-            .select(F.col("from_year").alias("year"), "from_decile", "to_decile", "customers"))
+    by_year = Window.partitionBy("client_id").orderBy("year")
+    decile = F.col("value_decile")
+    after = F.when(F.lead("year").over(by_year) == F.col("year") + 1, F.lead("value_decile").over(by_year))
+    is_new = ~F.lag("year").over(by_year).eqNullSafe(F.col("year") - 1)
+    move = "array<struct<year:bigint,from_decile:bigint,to_decile:bigint>>"
+    moves = F.concat(F.array(F.struct("year", decile, after)).cast(move),
+                     F.when(is_new, F.array(F.struct(F.col("year") - 1, F.lit(None), decile)).cast(move))
+                     .otherwise(F.array().cast(move)))
+    counted = (deciles.withColumn("_moves", moves).select(F.inline("_moves"))
+               .groupBy("year", "from_decile", "to_decile").agg(F.count(F.lit(1)).alias("customers")))
+    # A bounded number of years and moves; only pairs of active years count.
+    active = F.collect_set(F.when(F.col("from_decile").isNotNull(), F.col("year"))).over(Window.partitionBy())
+    return (counted.withColumn("_active", active)
+            .where(F.array_contains("_active", F.col("year")) & F.array_contains("_active", F.col("year") + 1))
+            .select("year", "from_decile", "to_decile", "customers"))

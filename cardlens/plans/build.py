@@ -81,7 +81,7 @@ def rebuild_model(spark: SparkSession, data_dir: str, out_dir: str,
     dims = {"customer": model["dim_customer"], "card": model["dim_card"],
             "mcc": model["dim_mcc"], "date": model["dim_date"]}
     _check("fact_fanout_check", quality.fact_fanout_check(
-        model["fact_transactions"], stg["transactions"], stg["fraud_labels"]), checks)
+        stg["transactions"], stg["fraud_labels"], model["fact_transactions"]), checks)
     _check("label_coverage", quality.label_coverage(model["fact_transactions"]), checks)
     _check("fk_orphans", quality.fk_orphans(model["fact_transactions"], dims), checks)
 

@@ -317,7 +317,7 @@ def mcc_group_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows against staged transactions, and the repeated label ids behind any surplus."""
     m = _model(spark, data_dir)
-    return quality.fact_fanout_check(m.fact, m.transactions, m.labels)
+    return quality.fact_fanout_check(m.transactions, m.labels)
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

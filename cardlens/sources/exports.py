@@ -8,16 +8,13 @@ written folder, so it shows exactly what a consumer of the file will see.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from cardlens.sources.figures import report_figure
 from cardlens.sources.raw import read_csv_feed, write_csv_feed
 
-log = logging.getLogger("cardlens")
-
 LABEL_FILE_SCHEMA = StructType([StructField("transaction_id", LongType()),
                                 StructField("is_fraud", IntegerType())])
 MCC_FILE_SCHEMA = StructType([StructField("mcc_code", StringType()),
@@ -28,7 +25,7 @@ def export_label_flags(spark: SparkSession, flags: DataFrame, path: str) -> Data
     """Write (transaction_id, is_fraud 0/1) rows and report how many were written."""
     write_csv_feed(flags.select("transaction_id", "is_fraud"), path)
     written = read_csv_feed(spark, path, LABEL_FILE_SCHEMA)
-    log.info("label feed: %d rows written to %s", written.count(), path)
+    report_figure(spark, path, "rows_written", written.count())
     return written
 
 

@@ -16,32 +16,30 @@ repeats, the member that comes last wins.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-log = logging.getLogger("cardlens")
+from cardlens.sources.figures import report_figure
 
 # The key of one member of the label object, and a whole member marked as fraud.
 LABEL_KEY = r'"([0-9]+)"\s*:'
 FRAUD_MEMBER = r'"[0-9]+"\s*:\s*"Yes"'
 
 
-def read_label_object(spark: SparkSession, path: str, report: bool = False) -> DataFrame:
+def read_label_object(spark: SparkSession, path: str, report_to: str | None = None) -> DataFrame:
     """(transaction_id, is_fraud 0/1) per member; repeated keys are kept.
 
     is_fraud is 1 exactly when the value is the JSON string "Yes"; any other
-    string and null give 0.  With ``report`` the number of entries read is
-    logged (one extra pass over the file).
+    string and null give 0.  With ``report_to`` the number of entries read is
+    printed and stored beside that path (one extra pass over the file).
     """
     pieces = spark.read.text(path, lineSep=",")
     key = F.regexp_extract("value", LABEL_KEY, 1)
     rows = (pieces.where(key != "")
             .select(key.cast("long").alias("transaction_id"),
                     F.col("value").rlike(FRAUD_MEMBER).cast("int").alias("is_fraud")))
-    if report:
-        log.info("label feed %s: %d entries read", path, rows.count())
+    if report_to:
+        report_figure(spark, report_to, "entries_read", rows.count())
     return rows
 
 

@@ -9,7 +9,7 @@ behind that progress.
 The running maximum is a distributed prefix scan, never a single-task
 window: rows are cut into fixed-size blocks of consecutive positions, the
 maximum of each block is computed in parallel, the small table of block
-maxima (one row per block) is scanned in order, and each block then needs
+maxima (one short row per block and file, sorted on disk if need be) is scanned in order, and each block then needs
 only its own rows plus one carried-in value.
 """
 
@@ -23,9 +23,6 @@ from cardlens.schemas import RAW_TRANSACTIONS
 from cardlens.sources.raw import check_schema
 
 BLOCK_ROWS = 1 << 16
-# At most this many blocks: the ordered scan over block maxima runs in one
-# task, so its size is capped; blocks grow instead as the feed grows.
-MAX_BLOCKS = 1 << 20
 
 # Delay classes, in order: (upper bound in seconds exclusive, label).
 DELAY_CLASSES = [(1, "on time"), (3600, "under 1 hour"), (86400, "1 to 24 hours"),
@@ -37,8 +34,6 @@ def arrival_delays(spark: SparkSession, source: str, block_rows: int = BLOCK_ROW
     """Every delivered row with its arrival progress and delay in seconds."""
     raw = spark.read.parquet(source)
     check_schema(raw.schema, RAW_TRANSACTIONS, source)
-    # Parquet row counts come from the file footers, not a data scan.
-    block_rows = max(block_rows, -(-raw.count() // MAX_BLOCKS))
     rows = raw.select(
         "id", "date", channel(F.col("use_chip")).alias("channel"),
         money(F.col("amount")).alias("amount"),

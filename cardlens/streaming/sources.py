@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,12 +83,40 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], schema)
 
 
-def latest_by_key(spark: SparkSession, path: str, keys: list[str],
-                  values: list[str], schema: StructType | None = None) -> DataFrame:
-    """Current value of every group: its row from the latest batch that changed it."""
-    if schema is not None and not path_exists(spark, path):
+def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers N of the folders ``prefix``N under ``path``, in order."""
+    fs, p = _file_system(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+
+
+def latest_by_key(spark: SparkSession, path: str, keys: list[str], values: list[str],
+                  schema: StructType, batches_per_snapshot: int = 20) -> DataFrame:
+    """Current value of every group: its row from the latest batch that changed it.
+
+    Call it after a run has ended. Once ``batches_per_snapshot`` batches have
+    gathered, the current values are written as a snapshot, so that later calls
+    read that and the batches after it. Earlier batches stay where they are.
+    """
+    path = path.rstrip("/")
+    snapshots = f"{path}_snapshots"
+    done = [n for n in _numbered_folders(spark, snapshots, "upto=")
+            if path_exists(spark, f"{snapshots}/upto={n}/_SUCCESS")]
+    upto = max(done, default=-1)
+    newer = [n for n in _numbered_folders(spark, path, "batch_id=") if n > upto]
+    columns = [*keys, *values, "batch_id"]
+    parts = []
+    if done:
+        parts.append(spark.read.parquet(f"{snapshots}/upto={upto}").select(*columns))
+    if newer:
+        parts.append(spark.read.option("basePath", path)
+                     .parquet(*(f"{path}/batch_id={n}" for n in newer)).select(*columns))
+    if not parts:
         return spark.createDataFrame([], schema).select(*keys, *values)
-    log = spark.read.parquet(path)
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v)
-                                                          for v in values])
+    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+    current = (reduce(DataFrame.union, parts).groupBy(*keys)
+               .agg(newest, F.max("batch_id").alias("batch_id")).select(*keys, "_v.*", "batch_id"))
+    if len(newer) >= batches_per_snapshot:
+        current.write.mode("overwrite").parquet(f"{snapshots}/upto={newer[-1]}")
+        current = spark.read.parquet(f"{snapshots}/upto={newer[-1]}")
+    return current.select(*keys, *values)

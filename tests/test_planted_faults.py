@@ -44,7 +44,8 @@ def test_orphan_counts(faulty):
 
 
 def test_fanout_reported(faulty):
-    r = quality.fact_fanout_check(faulty.fact, faulty.transactions, faulty.labels).collect()[0]
+    r = quality.fact_fanout_check(faulty.transactions, faulty.labels).collect()[0]
+    assert r == quality.fact_fanout_check(faulty.transactions, faulty.labels, faulty.fact).collect()[0]
     # Transaction 101 arrives twice and has two label rows: 2 x 2 fact rows.
     assert (r.transaction_rows, r.fact_rows, r.extra_rows, r.repeated_label_ids) == (14, 16, 2, 1)
     dup = quality.duplicate_label_ids(faulty.raw("fraud_labels"),

@@ -10,6 +10,8 @@ from cardlens.functions.parsing import money
 from cardlens.operators import quality
 from cardlens.plans import jobs
 from cardlens.plans.build import rebuild_model
+from cardlens.session import job_path
+from cardlens.sources.figures import stored_figure
 from cardlens.sources.json_feeds import read_label_object
 from tests.fixtures import MCC, TXNS, write_feeds
 
@@ -35,7 +37,9 @@ def test_labels_with_commas_keep_their_row(spark, tmp_path, gap):
     # Labels made up for the test.
     members = ['"1": "Yes"', '"2": "No, reviewed"', '"3": "Yes, surely"', '"4": null', '"5": "No"', '"1": "Yes"']
     (tmp_path / "labels.json").write_text('{"target": {' + gap + f",{gap}".join(members) + "}}")
-    rows = read_label_object(spark, str(tmp_path / "labels.json")).collect()
+    path = str(tmp_path / "labels.json")
+    rows = read_label_object(spark, path, report_to=path).collect()
+    assert stored_figure(spark, path, "entries_read") == 6
     assert sorted(map(tuple, rows)) == [(1, 1), (1, 1), (2, 0), (3, 0), (4, 0), (5, 0)]
 
 
@@ -73,3 +77,9 @@ def test_reports_read_a_finished_build(spark, tmp_path):
         assert sorted(map(str, built.collect())) == direct
         assert not any("fraud_labels" in f or folder in f for f in built.inputFiles())
     assert len(MCC) == 4
+
+
+def test_written_labels_are_counted(spark, tmp_path):
+    folder = write_feeds(spark, str(tmp_path))
+    assert jobs.label_feed_unpivot(spark, folder).count() == 5
+    assert stored_figure(spark, job_path(spark, folder, "exports", "fraud_labels_csv"), "rows_written") == 5
