@@ -5,9 +5,11 @@ from decimal import Decimal as D
 
 import pytest
 
+from cardlens.operators import reports
 from cardlens.plans import jobs
+from cardlens.plans.model import StarModel
 from cardlens.testing import rows_equal
-from tests.fixtures import write_feeds
+from tests.fixtures import TXNS, write_feeds
 
 ALL = 420.01
 NO_FRAUD = (0, 0.0, None)
@@ -106,8 +108,6 @@ def test_column_profile_counts(spark, feeds):
 
 
 def test_yearly_moves_between_deciles(spark, tmp_path):
-    from tests.fixtures import TXNS
-
     def paid(number, year, client, amount):
         return number, dt.datetime(year, 5, 1), client, *TXNS[0][3:4], amount, *TXNS[0][5:]
     # Made up: 1 and 2 swap places, 3 leaves for a year, and 2017 has no rows.
@@ -117,3 +117,21 @@ def test_yearly_moves_between_deciles(spark, tmp_path):
     ok, msg = rows_equal(rows, [(2014, 1, 2, 1), (2014, 2, 1, 1), (2014, 3, None, 1),
                                 (2015, 1, None, 1), (2015, 2, None, 1), (2015, None, 1, 1)])
     assert ok, msg
+
+
+def test_drillthrough_lists_the_segments_customers(spark, feeds):
+    model = StarModel(spark, feeds)
+    rows = reports.segment_drillthrough(model.customer_value, model.dim_customer, "25-34").collect()
+    assert [tuple(r) for r in rows] == [(2, "25-34", "$30-50K", "Fair (580-669)", "Male", 3, D("260.01"), 86.67,
+                                         dt.date(2019, 10, 5), 26, 1, 61.906)]
+
+
+def test_validation_counts_bad_and_missing_text(spark, tmp_path):
+    # Faults made up for the test.
+    folder = write_feeds(spark, str(tmp_path), card_transactions=[TXNS[0], (*TXNS[1][:4], "$1,200", "Phone", *TXNS[1][6:])],
+                         fraud_labels=[(1, "Yes"), (2, "yes"), (3, None)])
+    rows = {tuple(r)[:2]: tuple(r)[2:] for r in jobs.raw_feed_validation(spark, folder).collect()}
+    assert rows["card_transactions", "amount"] == rows["card_transactions", "use_chip"] == (2, 0, 1)
+    assert rows["fraud_labels", "label"] == (3, 1, 1)
+    assert all(v == (4, 0, 0) for (table, _), v in rows.items() if table in ("cardholders", "payment_cards"))
+    assert len(rows) == 9
