@@ -77,7 +77,8 @@ def _overlap(start: Column, end: Column, low: Column, high: Column) -> Column:
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 weights: tuple[float, ...] = (3, 1, 2), total_share: float = 1.5, max_repeats: int = 2,
-                block_words: int = 8, shard_words: int = 200_000, seed: int = 42) -> DataFrame:
+                block_words: int = 8, shard_words: int = 200_000, seed: int = 42,
+                order_cols: tuple[str, ...] = ()) -> DataFrame:
     """Choose how many words the mix takes of each document.
 
     Returns one row per input row: the id, ``source``, ``size`` (its words; 0 for
@@ -85,12 +86,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     repeated words again and is at most ``max_repeats`` times the size. What is
     taken of a source is within about one block of its target. All documents
     without a source form one source. Reruns give the same result, also for rows
-    that repeat an id.
+    that repeat an id. The seeded order comes from the id and the length of the
+    text, or from ``order_cols`` where the ids differ between runs.
     """
     sized = stored(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_col), F.length(text_col)).alias("order")))
+        F.xxhash64(F.lit(seed), *(order_cols or (F.col(id_col), F.length(text_col)))).alias("order")))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                              weights, total_share, max_repeats)
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")

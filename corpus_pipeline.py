@@ -13,9 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlens.llm import decontamination, language, mixing, sharding, simhash
+from cardlens.llm.tables import stored
 from cardlens.session import job_path
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which no two rows share, as ids may be null or repeated.
+
+    The rows are written with it, so that every later read finds the same keys.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in which a learned language can be told."""
     predict = language.learn_profiles(docs).predict()
@@ -23,10 +32,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = (simhash.near_duplicates(docs.select("doc_id", "text")).where("doc_id = component_id")
-            .select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of each group of near copies: that with the smallest id.
+
+    Rows without an id come last; among equal ids, a hash of the text decides.
+    """
+    keyed = _with_row_key(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"), "_row")
+    kept = (simhash.near_duplicates(keyed.select(rank.alias("rank"), "text"), id_col="rank")
+            .where("rank._row = component_id._row").select("rank._row"))
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,9 +53,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     A document comes as often as the mix takes its words, rounded.
     """
-    mix = mixing.mix_sources(docs.select("doc_id", "text", "source"))
-    copies = mix.select("doc_id", F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("_copies")).where("_copies > 0")
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    keyed = _with_row_key(docs)
+    mix = mixing.mix_sources(keyed, id_col="_row", order_cols=("doc_id", "text"))
+    copies = mix.select("_row", F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("_copies")).where("_copies > 0")
+    return (keyed.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
             .select(*docs.columns))
 
 

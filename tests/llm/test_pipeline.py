@@ -2,12 +2,13 @@ import random
 
 import corpus_pipeline
 
+WORDS = [f"{a}{b}" for a in ("ba", "ke", "lo", "mi", "nu") for b in ("ra", "so", "ti", "vu", "", "dan")]
+
 
 def test_each_stage_keeps_clean_documents(spark, tmp_path):
     rng = random.Random(9)
-    words = [f"{a}{b}" for a in ("ba", "ke", "lo", "mi", "nu") for b in ("ra", "so", "ti", "vu", "", "dan")]
-    texts = [" ".join(rng.choice(words) for _ in range(120)) for _ in range(40)]
-    passage = " ".join(rng.choice(words) for _ in range(30))
+    texts = [" ".join(rng.choice(WORDS) for _ in range(120)) for _ in range(40)]
+    passage = " ".join(rng.choice(WORDS) for _ in range(30))
     rows = [(i, t, "xx", "a" if i % 2 else None, len(t)) for i, t in enumerate(texts)]
     rows += [(100, texts[3], "xx", "a", 1), (101, f"{texts[4]} {passage}. {texts[5][:50]}", "xx", "a", 1), (102, "12 34", "xx", "a", 1),
              (103, None, None, None, None)]
@@ -22,3 +23,14 @@ def test_each_stage_keeps_clean_documents(spark, tmp_path):
         assert {r.doc_id for r in docs.collect()} == kept and docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in result} <= kept and len(result) > 40 and all(r.shard is not None for r in result)
+
+
+def test_rows_that_share_an_id_are_told_apart(spark, tmp_path):
+    rng = random.Random(10)
+    texts = [" ".join(rng.choice(WORDS) for _ in range(120)) for _ in range(12)]
+    docs = spark.createDataFrame([(7, t, "a") for t in [*texts, texts[0], texts[0]]], "doc_id long, text string, source string")
+    kept = corpus_pipeline.one_of_near_copies(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+    # One source gives at most twice its words, so no row comes more than twice.
+    mixed = corpus_pipeline.mixed_sources(spark, kept, str(tmp_path)).groupBy("text").count().collect()
+    assert 12 <= sum(r["count"] for r in mixed) <= 24 and all(r["count"] <= 2 for r in mixed)
