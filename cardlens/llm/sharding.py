@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Slots of the table: a prime, and the bound on what is broadcast.
@@ -42,11 +42,16 @@ def lookup_table(spark: SparkSession, shards: int) -> DataFrame:
         F.col("pos").cast("long").alias("slot"), F.col("col").cast("int").alias("shard"))
 
 
+def with_shard(docs: DataFrame, key_hash: Column, shards: int = 64) -> DataFrame:
+    """Add ``slot`` and ``shard`` to every row, by a hash of its key that is never null."""
+    return (docs.withColumn("slot", F.pmod(key_hash, F.lit(SLOTS)))
+            .join(F.broadcast(lookup_table(docs.sparkSession, shards)), "slot"))
+
+
 def place_on_shards(docs: DataFrame, shards: int = 64, key_col: str = "doc_id") -> DataFrame:
     """Give every row its shard, from 0, by a hash of its key.
 
     Returns one row per input row: the key, ``slot`` and ``shard``. Equal keys
     share a shard; a null key has one too.
     """
-    keyed = docs.select(F.col(key_col), F.pmod(F.xxhash64(key_col), F.lit(SLOTS)).alias("slot"))
-    return keyed.join(F.broadcast(lookup_table(docs.sparkSession, shards)), "slot").select(key_col, "slot", "shard")
+    return with_shard(docs.select(key_col), F.xxhash64(key_col), shards).select(key_col, "slot", "shard")

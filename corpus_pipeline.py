@@ -61,9 +61,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def placed_on_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the shard of each document."""
-    placed = sharding.place_on_shards(docs.select("doc_id").distinct()).select("doc_id", "shard")
-    return docs.join(placed, "doc_id")
+    """Add the shard of each document, by its id or, without one, by its text."""
+    key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    return sharding.with_shard(docs, key).select(*docs.columns, "shard")
 
 
 STAGES = [

@@ -11,18 +11,18 @@ def test_each_stage_keeps_clean_documents(spark, tmp_path):
     passage = " ".join(rng.choice(WORDS) for _ in range(30))
     rows = [(i, t, "xx", "a" if i % 2 else None, len(t)) for i, t in enumerate(texts)]
     rows += [(100, texts[3], "xx", "a", 1), (101, f"{texts[4]} {passage}. {texts[5][:50]}", "xx", "a", 1), (102, "12 34", "xx", "a", 1),
-             (103, None, None, None, None)]
+             (103, None, None, None, None), (None, " ".join(rng.choice(WORDS) for _ in range(120)), "xx", "a", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    kept = set(range(40)) | {100, 101, 102, 103}
+    kept = set(range(40)) | {None, 100, 101, 102, 103}
     for number, ((_, stage), gone) in enumerate(zip(corpus_pipeline.STAGES, ({102, 103}, {100}, {101}))):
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / f"stage{number}"))
         docs = spark.read.parquet(str(tmp_path / f"stage{number}"))
         kept -= gone
         assert {r.doc_id for r in docs.collect()} == kept and docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert {r.doc_id for r in result} <= kept and len(result) > 40 and all(r.shard is not None for r in result)
+    assert None in {r.doc_id for r in result} <= kept and len(result) > 40 and all(r.shard is not None for r in result)
 
 
 def test_rows_that_share_an_id_are_told_apart(spark, tmp_path):
