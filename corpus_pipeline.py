@@ -26,9 +26,15 @@ def _with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in which a learned language can be told."""
-    predict = language.learn_profiles(docs).predict()
-    return docs.where(predict(F.col("text"))["lang_pred"] != language.UNKNOWN)
+    """Keep documents in which a learned language can be told.
+
+    Where no document names its language, none is learned; then every text with
+    a letter stays.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(profiles.predict()(F.col("text"))["lang_pred"] != language.UNKNOWN)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

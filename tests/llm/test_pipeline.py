@@ -34,3 +34,9 @@ def test_rows_that_share_an_id_are_told_apart(spark, tmp_path):
     # One source gives at most twice its words, so no row comes more than twice.
     mixed = corpus_pipeline.mixed_sources(spark, kept, str(tmp_path)).groupBy("text").count().collect()
     assert 12 <= sum(r["count"] for r in mixed) <= 24 and all(r["count"] <= 2 for r in mixed)
+
+
+def test_without_any_language_named_texts_with_letters_stay(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "да", None), (3, "12 !?", None), (4, "", None), (5, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_languages(spark, docs, str(tmp_path)).collect()} == {1, 2}
