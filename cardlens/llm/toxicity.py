@@ -31,22 +31,27 @@ def features(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) >= n)]
 
 
-def telling_features(documents: list[set[str]], toxic: np.ndarray, least_share: float = 0.05,
+def telling_features(documents: list[set[str]], toxic: np.ndarray, least_texts: int = 3,
                      least_z: float = 4.0) -> dict[str, float]:
     """Features that are clearly more or less frequent in toxic documents, with their log odds ratio.
 
-    A feature must occur in ``least_share`` of either kind, so that the rare
-    words of one much copied document tell nothing.
+    Equal documents count once, and a feature must occur in ``least_texts``, so
+    that the rare words of one much copied document tell nothing. The test is the
+    signed root of the likelihood ratio, which also holds for a feature that one
+    kind lacks altogether: rare abusive words are mostly of that sort.
     """
-    found = (Counter(), Counter())
-    for words, t in zip(documents, toxic):
-        found[int(t)].update({f for w in words for f in features(w)})
-    n = np.array([max(1, (~toxic).sum()), max(1, toxic.sum())])
-    names = sorted(f for f in found[0] | found[1] if any(c[f] >= least_share * m for c, m in zip(found, n)))
-    counts = np.array([[found[0][f], found[1][f]] for f in names]).reshape(-1, 2) + 0.5
-    odds = np.log(counts[:, 1] / (n[1] + 1 - counts[:, 1])) - np.log(counts[:, 0] / (n[0] + 1 - counts[:, 0]))
-    error = np.sqrt((1 / counts + 1 / (n + 1 - counts)).sum(axis=1))
-    return {f: float(o) for f, o, e in zip(names, odds, error) if abs(o) >= least_z * e}
+    found, n = (Counter(), Counter()), np.zeros(2)
+    for words, t in {(frozenset(words), int(t)) for words, t in zip(documents, toxic)}:
+        n[t] += 1
+        found[t].update({f for w in words for f in features(w)})
+    n = np.maximum(n, 1)
+    names = sorted(f for f in found[0] | found[1] if found[0][f] + found[1][f] >= least_texts)
+    counts = np.array([[found[0][f], found[1][f]] for f in names], float).reshape(-1, 2)
+    cells, sums = np.stack([counts, n - counts]), np.stack([counts.sum(axis=1), n.sum() - counts.sum(axis=1)])
+    expected = sums[:, :, None] * n / n.sum()
+    ratio = 2 * (cells * np.log(np.where(cells > 0, cells, 1) / np.where(cells > 0, expected, 1))).sum(axis=(0, 2))
+    odds = np.log((counts + 0.5) / (n - counts + 0.5)) @ np.array([-1, 1])
+    return {f: float(o) for f, o, r in zip(names, odds, ratio) if r >= least_z ** 2}
 
 
 def severity_grades(documents: list[set[str]], toxic: np.ndarray, grades: int = 4, least_odds: float = 3.0) -> np.ndarray:

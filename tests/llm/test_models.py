@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardlens.llm.language import identify_languages, learn_profiles
 from cardlens.llm.neighbours import nearest_neighbours
-from cardlens.llm.toxicity import SeverityModel, learn_severity, score_severity
+from cardlens.llm.toxicity import SeverityModel, learn_severity, score_severity, telling_features
 
 SYLLABLES = {"xx": ["tra", "lo", "mi", "sen"], "yy": ["ök", "ard", "ün", "lar"], "zz": ["да", "не", "про", "ст"]}
 
@@ -51,6 +51,14 @@ def test_severity_orders_held_out_texts(spark):
     assert not any(r.toxic for r in score_severity(docs, learn_severity(docs, known.limit(0))).collect())
 
 
+def test_rare_words_tell_unless_they_come_from_copies():
+    # The words are made up; "blotto" stands for an abusive word of a language with few toxic texts.
+    documents = [{f"w{i}"} | ({"blotto"} if i < 16 else {"grumble"} if i < 400 else set()) for i in range(1000)]
+    copies = [{"grumble", "copied"}] * 50
+    found = telling_features(documents + copies, np.array([i < 400 for i in range(1000)] + [True] * 50))
+    assert found["blotto"] > 3 and found["grumble"] > 3 and "copied" not in found
+
+
 def test_severity_model_without_toxic_documents():
     model = SeverityModel.fit([{"a"}, {"b"}], np.zeros(2, np.int64))
     assert len(model.thresholds) == 1 and not model.weights
