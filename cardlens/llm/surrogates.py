@@ -59,7 +59,10 @@ def _card(value: Column, seed: Column) -> Column:
 
 
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """The replacement of a value, in its plain form (see ``_mentions``)."""
+    """The replacement of a value, in its plain form (see ``_mentions``).
+
+    Names and emails grow with each further attempt, so there are always enough.
+    """
     seed = F.sha2(F.concat_ws("\0", F.lit(key), kind, value, attempt.cast("string")), 256)
     domain = F.substring_index(value, "@", -1)
     ending = F.regexp_extract(domain, r"(\.[^.]+)$", 1)
@@ -67,11 +70,13 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     octets = F.concat_ws(".", *(F.pmod(F.xxhash64(seed, F.lit(i)), F.lit(254)) + 1 for i in range(4)))
     names = F.lit("")
     for script, (consonants, vowels) in LETTERS.items():
-        stem = F.concat(*(_drawn(letters, seed, F.lit(2 * i + j)) for i in range(3) for j, letters in enumerate((consonants, vowels))))
+        stem = F.array_join(F.transform(F.sequence(F.lit(0), attempt + 2), lambda i: F.concat(*(
+            _drawn(letters, seed, 2 * i + j) for j, letters in enumerate((consonants, vowels))))), "")
         ends = F.coalesce(*(F.when(kind == k, F.lit(e)) for k, e in ENDINGS[script].items()), F.lit(""))
         names = F.when(value.rlike(r"\p{IsCyrillic}") if script == "cyrillic" else ~value.rlike(r"\p{IsCyrillic}"),
                        F.concat(stem, ends)).otherwise(names)
-    return (F.when(kind == "email", F.concat(_like(F.substring_index(value, "@", 1), seed), F.lit("@"), _like(
+    return (F.when(kind == "email", F.concat(_like(F.concat(
+                F.substring_index(value, "@", 1), F.repeat(F.lit("x"), attempt)), seed), F.lit("@"), _like(
                 host, F.sha2(F.concat_ws("\0", F.lit(key), domain), 256)), ending))
             .when(kind == "address", octets).when(kind == "card", _card(value, seed))
             .when(kind == "phone", _like(value, seed)).otherwise(names))

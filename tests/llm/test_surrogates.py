@@ -1,5 +1,6 @@
 import re
 
+from cardlens.llm import surrogates
 from cardlens.llm.surrogates import distinct_surrogates, replace_personal_data
 
 # All people, numbers and addresses here are made up for the test.
@@ -51,6 +52,13 @@ def test_clashes_are_drawn_again(spark):
     assert len(got) == len(set(got.values())) == 45 and not set(got) & set(got.values())
 
 
+def test_more_names_than_short_surrogates(spark, monkeypatch):
+    # Two consonants and one vowel give eight names of three syllables.
+    monkeypatch.setitem(surrogates.LETTERS, "latin", ("bd", "a"))
+    values = spark.createDataFrame([("surname", f"name{i}") for i in range(12)], "kind string, value string")
+    assert len({r.surrogate for r in distinct_surrogates(values, "k").collect()}) == 12
+
+
 def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "10.20.30.40"), (1, "10.20.30.40"), (None, "10.20.30.40")], "doc_id long, text string")
     texts = [r.text for r in replace_personal_data(docs, "k").collect()]
