@@ -1,7 +1,8 @@
 """Replaces personal data by surrogates of the same kind and form.
 
 Emails, addresses of computers, phone and card numbers, and names that follow a
-form of address are found by pattern. Every distinct value gets one surrogate,
+form of address are found by pattern, and so are other mentions of these names in
+the same text; people who are never addressed by a title are not found. Every distinct value gets one surrogate,
 made from a secret key, so mentions of the same person still agree across the
 corpus. Surrogates are checked against each other and against the real values;
 those that clash are drawn again.
@@ -22,13 +23,19 @@ TITLES = {
     "x": ("Dr", "Prof"),
 }
 TITLE = "(?:" + "|".join(t for own in TITLES.values() for t in own) + r")\.?\x20"
-NAME = r"\p{Lu}[\p{L}'’-]{1,30}"
+#: A name, without the ending of a possessive.
+NAME = r"\p{Lu}(?:(?!['’]s?(?!\p{L}))[\p{L}'’-]){1,30}"
+INITIALS = r"\p{Lu}\.?(?:\p{Lu}\.)?(?:\p{Lu}\.)?\x20"
+#: Up to three names or initials before a name; written out, as a look-behind takes no repeated group.
+EARLIER = rf"(?:\p{{Lu}}[\p{{L}}'’-]{{1,30}}\x20|{INITIALS})?" * 3
 #: Patterns of personal data. Each is tried only where a token begins.
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[\x20.-]?)?\(\d{2,4}\)[\x20.-]?\d{3,4}[\x20.-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[\x20.-]?\d{2,4}){2,4}(?!\w)|(?<![\w-])\d{3}-\d{2,3}-\d{4}(?![\w-])"
+PHONE += r"|(?<![\w.+-])(?:1[\x20.-])?\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]|\.\d)|(?<![\w.+-])0\d(?:[\x20.-]\d{2}){4}(?![\w-]|[\x20.]\d)"
 CARD = r"(?<![\w-])\d(?:[\x20-]?\d){12,18}(?![\w-])"
-PERSON = rf"(?=\p{{Lu}})(?<=(?<!\p{{L}}){TITLE}(?:\p{{Lu}}[\p{{L}}'’-]{{1,30}}\x20)?){NAME}"
+PERSON = rf"(?=\p{{Lu}})(?<=(?<!\p{{L}}){TITLE}{EARLIER}){NAME}"
+BARE = rf"(?<!\p{{L}}){NAME}"
 PERSONAL = "|".join((EMAIL, ADDRESS, PHONE, CARD, PERSON))
 
 LETTERS = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу")}
@@ -91,7 +98,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
         before, after = F.get("gaps", i), F.get("gaps", i + 1)
         gender = F.coalesce(*(F.when(before.rlike(rf"(?<!\p{{L}})(?:{'|'.join(titles)})\.?\x20$"), F.lit(f"given_{g}"))
                               for g, titles in TITLES.items()))
-        first = (after == " ") & F.coalesce(F.get("shown", i + 1).rlike(rf"^{NAME}$"), F.lit(False))
+        first = after.rlike(rf"^\x20(?:{INITIALS})?$") & F.coalesce(F.get("shown", i + 1).rlike(rf"^{NAME}$"), F.lit(False))
         digits = F.regexp_replace(shown, "[^0-9]", "")
         kind = (F.when(shown.contains("@"), "email").when(shown.rlike(rf"^{ADDRESS}$"), "address")
                 .when(shown.rlike(rf"^(?:{PHONE})$"), "phone").when(shown.rlike("^[0-9]"), "card")
@@ -128,6 +135,15 @@ def _shaped(surrogate: Column, shown: Column, kind: Column) -> Column:
             .when(kind.isin("email", "address"), surrogate).otherwise(F.initcap(surrogate)))
 
 
+def _with_bare_names(gap: Column, chosen: Column) -> Column:
+    """Parts of a gap in which names that the text holds elsewhere are replaced, each with ``n``, 0 or 1."""
+    def part(before: Column, word: Column) -> Column:
+        known = F.coalesce(*(F.try_element_at(chosen, F.concat(F.lit(f"{kind} "), F.lower(word))) for kind in ("surname", *ENDINGS["latin"])))
+        return F.struct(F.concat(before, F.coalesce(_shaped(known, word, F.lit("name")), word, F.lit(""))).alias("text"),
+                        known.isNotNull().cast("int").alias("n"))
+    return F.zip_with(F.split(gap, BARE, -1), F.regexp_extract_all(gap, F.lit(BARE), F.lit(0)), part)
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Replace the personal data in every text.
 
@@ -142,7 +158,9 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     chosen = (listed.select("row", "m.*").distinct().join(distinct_surrogates(listed.select("m.*"), key), ["kind", "value"])
               .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "kind", "value"), "surrogate"))).alias("chosen")))
     shaped = F.transform("found", lambda m: _shaped(F.try_element_at("chosen", F.concat_ws(" ", m["kind"], m["value"])), m["shown"], m["kind"]))
-    joined = F.array_join(F.transform("gaps", lambda gap, i: F.concat(gap, F.coalesce(F.get("shaped", i), F.lit("")))), "")
+    joined = F.array_join(F.transform("parts", lambda parts, i: F.concat(F.array_join(parts["text"], ""), F.coalesce(F.get("shaped", i), F.lit("")))), "")
     replaced = (found.join(chosen, "row").withColumn("shaped", shaped)
-                .select("id", joined.alias("text"), F.size("found").alias("n_replaced")))
+                .withColumn("parts", F.transform("gaps", lambda gap: _with_bare_names(gap, F.col("chosen"))))
+                .select("id", joined.alias("text"), (F.size("found") + F.aggregate(
+                    F.flatten("parts"), F.lit(0), lambda n, p: n + p["n"])).alias("n_replaced")))
     return texts.where(~held).withColumn("n_replaced", F.lit(0)).union(replaced).toDF(id_col, "text", "n_replaced")

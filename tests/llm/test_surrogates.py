@@ -52,6 +52,18 @@ def test_clashes_are_drawn_again(spark):
     assert len(got) == len(set(got.values())) == 45 and not set(got) & set(got.values())
 
 
+def test_initials_longer_names_bare_mentions_and_national_phones(spark):
+    # All people and numbers are made up for the test.
+    texts = ["Mrs Anna Smith called. Smith paid, Anna's too. Paris stays.", "Mr J. Smith and Mrs Anna Maria Smith",
+             "555.123.4567, 1-800-555-1234 or 06 12 34 56 78."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in replace_personal_data(docs, "k").collect()}
+    anna, smith = re.fullmatch(r"Mrs (\w+) (\w+) called\. \2 paid, \1's too\. Paris stays\.", got[0].text).groups()
+    assert not {anna, smith} & {"Anna", "Smith"} and got[0].n_replaced == 4
+    assert re.fullmatch(rf"Mr J\. {smith} and Mrs {anna} (?!Maria)\w+ {smith}", got[1].text)
+    assert got[2].n_replaced == 3 and not re.search("4567|1234|56 78", got[2].text)
+
+
 def test_more_names_than_short_surrogates(spark, monkeypatch):
     # Two consonants and one vowel give eight names of three syllables.
     monkeypatch.setitem(surrogates.LETTERS, "latin", ("bd", "a"))
