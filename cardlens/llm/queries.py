@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.llm import (decontamination, language, mixing, neighbours, secrets, sharding, simhash, substrings,
-                          surrogates, toxicity)
+from cardlens.llm import (decontamination, language, line_quality, mixing, neighbours, ranking, secrets, sharding, simhash,
+                          substrings, surrogates, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return secrets.find_secrets(_table(spark, data_dir, "documents")).select(
         "doc_id", *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranking.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document by its lines, learned from four fifths of the labels."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    score = line_quality.quality_of(line_quality.learn_quality(docs, labels))
+    return (docs.select("doc_id", held_out.alias("held_out"), score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
