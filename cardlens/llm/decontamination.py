@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters of a q-gram. Eight bytes are compared as one integer.
-Q = 8
+#: Characters of a q-gram, which are compared as one integer. The longer ones filter
+#: better; passages too short for their bound are found by the shorter ones.
+Q, SHORT_Q = 8, 4
 #: Bits of the hash by which most other q-grams of a text are told apart quickly.
 FILTER_BITS = 20
 GAPS = bytes.maketrans((string.punctuation + string.whitespace).encode(), b" " * 38)
@@ -33,14 +34,20 @@ def normalised(text: str | None) -> bytes:
     return b" ".join((text or "").lower().encode("utf-8", "replace").translate(GAPS).split())
 
 
-def qgrams(text: bytes) -> np.ndarray:
-    """Every q-gram of a text, as an integer."""
+def qgrams(text: bytes, q: int = Q) -> np.ndarray:
+    """Every q-gram of a text, as an integer; ``q`` is 4 or 8."""
     grams = np.frombuffer(text, np.uint8)
-    if len(grams) < Q:
+    if len(grams) < q:
         return np.empty(0, np.uint64)
     for size, wide in ((1, np.uint16), (2, np.uint32), (4, np.uint64)):
-        grams = grams[:-size].astype(wide) | grams[size:].astype(wide) << wide(8 * size)
-    return grams
+        if size < q:
+            grams = grams[:-size].astype(wide) | grams[size:].astype(wide) << wide(8 * size)
+    return grams.astype(np.uint64, copy=False)
+
+
+def kept_qgrams(length: int, edits: int, q: int) -> int:
+    """How many q-grams at least survive that many edits."""
+    return length - q + 1 - edits * q
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
@@ -75,6 +82,7 @@ def banded_edits(passage: bytes, text: bytes, width: int, budget: int) -> int:
 class PassageIndex:
     """The q-grams of a block of benchmark passages, of bounded size."""
 
+    q: int
     ids: list
     texts: list[bytes]
     edits: np.ndarray       # the edit budget of each passage
@@ -86,26 +94,25 @@ class PassageIndex:
     likely: np.ndarray      # filter by hash
 
     @classmethod
-    def of(cls, items: list[tuple], error_rate: float) -> PassageIndex:
-        items = [(i, t) for i, t in ((i, normalised(t)) for i, t in items) if len(t) >= Q]
+    def of(cls, items: list[tuple], error_rate: float, q: int) -> PassageIndex:
+        """Index normalised passages, for each of which the bound must be above 0."""
         lengths = np.array([len(t) for _, t in items], np.int64)
-        edits = np.minimum((lengths * error_rate).astype(np.int64), (lengths - Q) // Q)
-        found = [qgrams(t) for _, t in items]
+        edits = (lengths * error_rate).astype(np.int64)
+        found = [qgrams(t, q) for _, t in items]
         every = np.concatenate([*found, np.empty(0, np.uint64)])
         order = np.argsort(every, kind="stable")
         grams, first = np.unique(every[order], return_index=True)
         likely = np.zeros(1 << FILTER_BITS, bool)
         likely[_slot(grams)] = True
-        return cls([i for i, _ in items], [t for _, t in items], edits, lengths - Q + 1 - edits * Q, grams,
+        return cls(q, [i for i, _ in items], [t for _, t in items], edits, kept_qgrams(lengths, edits, q), grams,
                    np.append(first, len(every)), np.repeat(np.arange(len(items)), [len(x) for x in found])[order],
                    np.concatenate([*(np.arange(len(x)) for x in found), np.empty(0, np.int64)])[order].astype(np.int64), likely)
 
-    def search(self, text: str | None) -> list[tuple]:
-        """Id and edits of every passage that the text holds, by the best copy."""
-        text = normalised(text)
-        grams = qgrams(text)
+    def search(self, text: bytes) -> list[tuple]:
+        """Id and edits of every passage that the normalised text holds, by the best copy."""
+        grams = qgrams(text, self.q)
         at = np.flatnonzero(self.likely[_slot(grams)])
-        if not len(at) or not len(self.grams):
+        if not len(at):
             return []
         place = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         same = self.grams[place] == grams[at]
@@ -132,10 +139,21 @@ class PassageIndex:
         return [(self.ids[p], e) for p, e in sorted(best.items())]
 
 
-def _search_of(index: PassageIndex) -> Callable[[Column], Column]:
+def _search_of(items: list[tuple], error_rate: float) -> Callable[[Column], Column]:
+    """Search for the passages of ``items``, each by the longest q-grams whose bound holds for it."""
+    split: dict[int, list[tuple]] = {Q: [], SHORT_Q: []}
+    for item, text in ((i, normalised(t)) for i, t in items):
+        if len(text) >= Q:
+            q = Q if kept_qgrams(len(text), int(len(text) * error_rate), Q) > 0 else SHORT_Q
+            if kept_qgrams(len(text), int(len(text) * error_rate), q) < 1:
+                raise ValueError(f"error_rate {error_rate} is too high to find a passage of {len(text)} characters")
+            split[q].append((item, text))
+    indexes = [PassageIndex.of(own, error_rate, q) for q, own in split.items() if own]
+
     @F.arrow_udf("array<struct<item_id:long,edits:int>>")
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"item_id": i, "edits": e} for i, e in index.search(t.as_py())] for t in texts],
+        return pa.array([[{"item_id": i, "edits": e} for index in indexes for i, e in index.search(text)]
+                         for text in (normalised(t.as_py()) for t in texts)],
                         pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())])))
     return search
 
@@ -153,7 +171,7 @@ def passage_searches(benchmark: DataFrame, id_col: str = "item_id", text_col: st
     blocks = chars // block_chars + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        yield _search_of(PassageIndex.of([(r.id, r.text) for r in rows], error_rate))
+        yield _search_of([(r.id, r.text) for r in rows], error_rate)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -163,7 +181,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     A passage counts as held if ``error_rate`` of its characters or fewer were
     edited. Returns one row per input row and passage: the id, ``item_id`` and
     ``edits``, the fewest found. Null and empty texts hold none; passages that
-    are null or shorter than a q-gram are never found.
+    are null or have fewer than 8 characters are never found.
     """
     found = None
     for search in passage_searches(benchmark, error_rate=error_rate):

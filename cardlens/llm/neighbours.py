@@ -15,6 +15,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -98,40 +99,24 @@ def _best(queries: pa.Table, vectors: pa.Table, k: int) -> Iterator[tuple]:
     points, cells = _matrix(vectors["vector"]), vectors["cell"].to_numpy()
     ids = vectors["ids"].to_pylist()
     asked, visits = _matrix(queries["query"]), queries["cells"].to_pylist()
+    sizes = np.linalg.norm(points, axis=1)
     for part in range(0, len(asked), 256):
         scores = asked[part:part + 256] @ points.T
         for row, score in enumerate(scores, part):
             open_to = np.flatnonzero(np.isin(cells, visits[row]))
-            if len(open_to) > k + 8:  # some to spare, as the exact scores below may differ in the last digits
-                open_to = open_to[np.argpartition(-score[open_to], k + 8)[:k + 8]]
+            if len(open_to) > k:
+                # All that tie with the last place stay; the exact scores below may differ in the last digits.
+                own = score[open_to]
+                last = np.partition(own, len(own) - k)[len(own) - k]
+                open_to = open_to[own >= last - 1e-9 * sizes[open_to].max() * np.linalg.norm(asked[row])]
             exact = (points[open_to] * asked[row]).sum(axis=1)
             found = sorted((-s, i) for s, v in zip(exact.tolist(), open_to) for i in ids[v])[:k]
             yield row, [i for _, i in found], [-s for s, _ in found]
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
-                       vector_col: str = "embedding", centroids_per_half: int = 16, visited_share: float = 0.7,
-                       sample_vectors: int = 20_000) -> DataFrame:
-    """Find the ``k`` rows with the largest inner product for each query row.
-
-    ``is_query`` marks the rows that ask; all rows but the query itself may be
-    found. The centroids are learned from about ``sample_vectors`` vectors; every
-    vector is indexed. ``visited_share`` of all vectors is ranked per query:
-    vectors without clusters need a large share for a good recall.
-
-    Returns ``query_id``, ``rank`` from 1, the id and ``score`` in double
-    precision; equal scores go to the smaller id. Null ids and vectors that are
-    null, zero or hold null or non-finite components take no part, nor do those
-    whose length is not the most frequent one. Rows that repeat an id and a
-    vector count once.
-    """
-    spark = vectors.sparkSession
-    rows = (vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
-                           is_query.alias("asks")).where(F.col("id").isNotNull() & usable(F.col("vector"))))
-    sizes = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length, total = sizes or (0, 0)
-    rows = rows.where(F.size("vector") == length).withColumn("same", F.md5(F.concat_ws(",", F.col("vector").cast("array<string>"))))
-
+def _of_one_length(rows: DataFrame, total: int, k: int, centroids_per_half: int, visited_share: float, sample_vectors: int) -> DataFrame:
+    """The nearest neighbours among the ``total`` vectors of one length: ``query_id``, ``rank``, ``id``, ``score``."""
+    rows = rows.withColumn("same", F.md5(F.concat_ws(",", F.col("vector").cast("array<string>"))))
     smallest = F.row_number().over(Window.partitionBy("same").orderBy("id"))
     distinct = (rows.select("same", "vector", "id").distinct().withColumn("n", smallest).where(F.col("n") <= k + 1)
                 .groupBy("same").agg(F.first("vector").alias("vector"), F.sort_array(F.collect_list("id")).alias("ids")))
@@ -139,9 +124,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
               .orderBy("same").select("vector").toArrow())
     if not len(sample):
         sample = distinct.orderBy("same").select("vector").limit(1).toArrow()
-    result = f"query_id long, rank int, {id_col} long, score double"
-    if not len(sample):
-        return spark.createDataFrame([], result)
     index = MultiIndex.fit(_matrix(sample["vector"]), centroids_per_half)
 
     @F.arrow_udf("int")
@@ -190,4 +172,28 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     return (queries.withColumnRenamed("id", "query_id").join(best, "same")
             .select("query_id", F.explode("found").alias("f")).where("f.id != query_id").select("query_id", "f.*")
             .withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(*order))).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(id_col), "score"))
+            .select("query_id", "rank", "id", "score"))
+
+
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
+                       vector_col: str = "embedding", centroids_per_half: int = 16, visited_share: float = 0.7,
+                       sample_vectors: int = 20_000) -> DataFrame:
+    """Find the ``k`` rows with the largest inner product for each query row.
+
+    ``is_query`` marks the rows that ask; all rows but the query itself may be
+    found. The centroids are learned from about ``sample_vectors`` vectors; every
+    vector is indexed. ``visited_share`` of all vectors is ranked per query:
+    vectors without clusters need a large share for a good recall.
+
+    Returns ``query_id``, ``rank`` from 1, the id and ``score`` in double
+    precision; equal scores go to the smaller id. Null ids and vectors that are
+    null, zero or hold null or non-finite components take no part. Vectors of
+    different lengths have no inner product, so each length is searched on its
+    own. Rows that repeat an id and a vector count once.
+    """
+    rows = (vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
+                           is_query.alias("asks")).where(F.col("id").isNotNull() & usable(F.col("vector"))))
+    found = [_of_one_length(rows.where(F.size("vector") == r.length), r.total, k, centroids_per_half, visited_share, sample_vectors)
+             for r in rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("total")).orderBy("length").collect()]
+    none = vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
+    return reduce(DataFrame.union, found or [none]).withColumnRenamed("id", id_col)

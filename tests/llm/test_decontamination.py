@@ -36,7 +36,7 @@ def test_equals_aligning_every_pair(spark):
     expected = {}
     for i, text in enumerate(texts):
         for j, passage in enumerate(map(normalised, passages)):
-            if len(passage) >= 8 and (n := fewest_edits(passage, normalised(text))) <= min(len(passage) // 10, len(passage) // 8 - 1):
+            if len(passage) >= 8 and (n := fewest_edits(passage, normalised(text))) <= len(passage) // 10:
                 expected[i, j] = n
     got = {(r.doc_id, r.item_id): r.edits for r in find_passages(docs, benchmark).collect()}
     assert got == expected and len(got) > 15
@@ -51,3 +51,13 @@ def test_without_rows(spark):
     assert find_passages(docs, benchmark).count() == 2
     assert find_passages(docs.limit(0), benchmark).count() == 0
     assert without_passages(docs, benchmark.limit(0)).count() == 2
+
+
+def test_short_passages_with_every_edit_allowed(spark):
+    rng = random.Random(6)
+    passages = ["".join(rng.choice("abcdefgh ij") for _ in range(n)).strip().replace("  ", "k") for n in range(9, 44)]
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    texts = [f"z {edited(rng, p, len(p) // 10)} z" for p in passages for _ in range(4)]
+    found = {(r.doc_id, r.item_id) for r in find_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark).collect()}
+    assert found == {(i, j) for i, t in enumerate(texts) for j, p in enumerate(map(normalised, passages))
+                     if len(p) >= 8 and fewest_edits(p, normalised(t)) <= len(p) // 10}

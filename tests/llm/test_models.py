@@ -88,3 +88,13 @@ def test_neighbours_equal_brute_force(spark):
     assert set(every) == set(range(0, 400, 20)) and shared / 20 >= 0.9
     assert search(0.7, vectors.limit(0)) == {}
     assert {q: len(x) for q, x in search(0.7, vectors.where("vec_id IN (0, 1, 20)")).items()} == {0: 2, 20: 2}
+
+
+def test_neighbours_with_many_equal_scores_and_of_each_length(spark):
+    # Vectors 1 to 60 differ, but have the same product with vector 0; 100 to 103 have another length.
+    rows = [(0, [1.0, 0.0, 0.0])] + [(i, [2.0, float(i), -1.0]) for i in range(1, 61)]
+    rows += [(100, [1.0]), (101, [3.0]), (102, [-2.0]), (103, [3.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, F.col("vec_id").isin(0, 100), visited_share=1.0).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in found if r.query_id == 0] == list(range(1, 21))
+    assert [(r.vec_id, r.score) for r in found if r.query_id == 100] == [(101, 3.0), (103, 3.0), (102, -2.0)]
