@@ -81,7 +81,8 @@ def label_coverage(fact: DataFrame) -> DataFrame:
 def fraud_rate_reconciliation(coverage: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Do the build's percent rate and the report measure's fraction agree?"""
     both = coverage.select("fraud_rate_pct").crossJoin(portfolio.select("fraud_rate"))
-    as_pct = F.round((F.col("fraud_rate") * 100).cast("decimal(38,18)"), 3).cast("double")
+    # As a decimal first: times 100, a double may fall just short of a rounding tie.
+    as_pct = F.round(F.col("fraud_rate").cast("decimal(30,20)") * 100, 3).cast("double")
     agree = F.coalesce(as_pct == F.col("fraud_rate_pct"),
                        F.col("fraud_rate_pct").isNull() & F.col("fraud_rate").isNull())
     return both.select("fraud_rate_pct", "fraud_rate", agree.alias("agree"))

@@ -19,12 +19,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.parsing import ratio
+from cardlens.functions.ranking import global_row_number, ntile_of
 from cardlens.operators.measures import (aggregate_measures, measure_parts,
                                          measure_projection, preaggregated_rows)
+from cardlens.operators.summaries import DECILES
 
 
 FRAUD_MEASURES = ("txn_count", "labelled_txns", "fraud_txns", "fraud_rate",
                   "fraud_exposure")
+KPI_MEASURES = ("total_value", "avg_txn_value", "txns_per_customer", "fraud_rate", "fraud_exposure")
 VALUE_MEASURES = ("total_value", "txn_count", "active_customers", "txns_per_customer")
 BANDS = ("age_band", "income_band", "credit_band")
 
@@ -169,10 +172,26 @@ def online_value_at_risk(fact: DataFrame, customers: DataFrame) -> DataFrame:
                     "online_fraud_exposure")
 
 
-def portfolio_kpis(portfolio: DataFrame, top_decile_ratio: DataFrame) -> DataFrame:
-    """The six headline KPIs: two one-row frames side by side."""
-    return portfolio.select("total_value", "avg_txn_value", "txns_per_customer",
-                            "fraud_rate", "fraud_exposure").crossJoin(top_decile_ratio)
+def portfolio_kpis(fact: DataFrame) -> DataFrame:
+    """The six headline KPIs in one row.
+
+    The fact is read once and summed per customer; all six come from these sums.
+    Rows without a customer count in the totals, but not among the customers.
+    """
+    per_customer = fact.groupBy("client_id").agg(*measure_parts(KPI_MEASURES))
+    ranked = global_row_number(
+        per_customer.drop("active_customers"),
+        [F.col("client_id").isNull(), F.col("total_value").desc_nulls_last(), F.col("client_id")], "_rank", "_rows")
+    # One row, read from the checkpointed ranking.
+    known = ranked.agg(F.count("client_id").alias("_customers"))
+    in_top = ntile_of(F.col("_rank"), F.col("_customers"), DECILES) == 1
+    value = F.when(F.col("client_id").isNotNull(), F.col("total_value"))
+    return (ranked.crossJoin(F.broadcast(known))
+            .agg(*(F.sum(c).alias(c) for c in ("txn_count", "labelled_txns", "fraud_txns")),
+                 *(F.sum(c).cast("decimal(22,2)").alias(c) for c in ("total_value", "fraud_exposure")),
+                 F.count("client_id").alias("active_customers"),
+                 ratio(F.sum(F.when(in_top, value)), F.sum(value)).alias("top_decile_value_ratio"))
+            .select(*measure_projection(KPI_MEASURES), "top_decile_value_ratio"))
 
 
 # Card-age bands on account tenure in years: (upper bound exclusive, label).

@@ -169,9 +169,7 @@ def portfolio_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six headline KPIs in one row."""
-    m = _model(spark, data_dir)
-    return reports.portfolio_kpis(measures.aggregate_measures(m.fact),
-                                  summaries.top_decile_value_ratio(m.customer_value))
+    return reports.portfolio_kpis(_model(spark, data_dir).fact)
 
 
 def measures_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardlens.operators import reports
+from cardlens.operators import quality, reports
 from cardlens.plans import jobs
 from cardlens.plans.model import StarModel
 from cardlens.testing import rows_equal
@@ -135,3 +136,18 @@ def test_validation_counts_bad_and_missing_text(spark, tmp_path):
     assert rows["fraud_labels", "label"] == (3, 1, 1)
     assert all(v == (4, 0, 0) for (table, _), v in rows.items() if table in ("cardholders", "payment_cards"))
     assert len(rows) == 9
+
+
+def test_rates_agree_on_a_rounding_tie(spark):
+    # 35 frauds in 200,000 labels are 0.0175 %, which rounds to 0.018.
+    fact = spark.range(200_000).select((F.col("id") < 35).alias("is_fraud"))
+    portfolio = fact.agg((F.count_if("is_fraud") / F.count("is_fraud")).alias("fraud_rate"))
+    assert [tuple(r) for r in quality.fraud_rate_reconciliation(quality.label_coverage(fact), portfolio).collect()] == [(0.018, 0.000175, True)]
+
+
+def test_kpis_with_rows_that_name_no_customer(spark):
+    fact = spark.createDataFrame([(c, D(a), f) for c, a, f in [(1, 70, True), (1, 20, None), (2, 10, False), (None, 900, True)]],
+                                 "client_id long, amount decimal(12,2), is_fraud boolean")
+    kpis = reports.portfolio_kpis(fact)
+    assert [tuple(r) for r in kpis.collect()] == [(D("1000.00"), 250.0, 2.0, 2 / 3, D("970.00"), 0.9)]
+    assert [tuple(r) for r in reports.portfolio_kpis(fact.limit(0)).collect()] == [(None,) * 6]
