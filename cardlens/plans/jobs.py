@@ -16,8 +16,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators import (approx, behaviour, measures, profiling, quality,
-                                reports, summaries)
+from cardlens.operators import (approx, behaviour, fraud_patterns, measures, profiling,
+                                quality, reports, summaries)
 from cardlens.operators.fact import star_join
 from cardlens.plans.model import BuiltModel, StarModel
 from cardlens.session import job_path
@@ -470,17 +470,33 @@ def exported_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_exported_model(spark, out)
 
 
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund with the payment it takes back, or NULL where none fits."""
+    from cardlens.operators.refunds import match_refunds
+    return match_refunds(_model(spark, data_dir).transactions)
+
+
+def stolen_card_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants by how well they explain which cards later saw fraud."""
+    return fraud_patterns.merchants_behind_stolen_cards(_model(spark, data_dir).fact)
+
+
+def fraud_after_test_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud in large online payments by the number of small ones in the 24 hours before."""
+    return fraud_patterns.fraud_after_test_payments(_model(spark, data_dir).fact)
+
+
 # --- streaming ----------------------------------------------------------------------
 
 _STREAM_STATE_VERSION = "v2"
 
 
-def _feed_stream(spark: SparkSession, data_dir: str) -> str:
-    """The transaction feed of ``data_dir``, a file or a folder of files, as a stream source."""
+def _feed_stream(spark: SparkSession, data_dir: str, name: str = "card_transactions") -> str:
+    """A feed of ``data_dir``, a file or a folder of files, as a stream source."""
     from cardlens.sources.raw import feed_path
     from cardlens.streaming.sources import is_folder
-    feed = feed_path(data_dir, "card_transactions")
-    return feed if is_folder(spark, feed) else f"{data_dir.rstrip('/')}::card_transactions.parquet"
+    feed = feed_path(data_dir, name)
+    return feed if is_folder(spark, feed) else f"{data_dir.rstrip('/')}::{name}.parquet"
 
 
 def _stream_paths(spark, data_dir, name):
@@ -497,6 +513,13 @@ def streaming_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
                                feed_path(data_dir, "fraud_labels"), table, ckpt)
 
 
+def streaming_late_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact kept current while transactions and labels both stream in."""
+    from cardlens.streaming.late_labels import keep_fact_current
+    table, ckpt = _stream_paths(spark, data_dir, "late_labels")
+    return keep_fact_current(spark, _feed_stream(spark, data_dir), _feed_stream(spark, data_dir, "fraud_labels"), table, ckpt)
+
+
 def streaming_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly value and count kept current from the transaction stream."""
     from cardlens.sources.raw import feed_path

@@ -14,9 +14,9 @@ from cardlens.schemas import RAW_TRANSACTIONS
 from cardlens.sources.raw import check_schema
 
 
-def transaction_stream(spark: SparkSession, source: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw transaction feed as a stream.
+def feed_stream(spark: SparkSession, source: str, schema: StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A raw feed as a stream.
 
     ``source`` is a folder the feed's Parquet files land in, optionally
     followed by ``::`` and a file-name pattern (``folder::part-*.parquet``).
@@ -26,7 +26,7 @@ def transaction_stream(spark: SparkSession, source: str,
     """
     folder, _, pattern = source.partition("::")
     batch = spark.read
-    reader = spark.readStream.schema(RAW_TRANSACTIONS).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if pattern:
         batch = batch.option("pathGlobFilter", pattern)
         reader = reader.option("pathGlobFilter", pattern)
@@ -35,12 +35,18 @@ def transaction_stream(spark: SparkSession, source: str,
     except AnalysisException:
         present = None  # nothing has landed yet; the declared schema applies
     if present is not None:
-        check_schema(present, RAW_TRANSACTIONS, source)
+        check_schema(present, schema, source)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
+def transaction_stream(spark: SparkSession, source: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw transaction feed as a stream, see ``feed_stream``."""
+    return feed_stream(spark, source, RAW_TRANSACTIONS, max_files_per_trigger)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()
@@ -83,7 +89,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], schema)
 
 
-def _numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """Numbers N of the folders ``prefix``N under ``path``, in order."""
     fs, p = _file_system(spark, path)
     names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
@@ -100,10 +106,10 @@ def latest_by_key(spark: SparkSession, path: str, keys: list[str], values: list[
     """
     path = path.rstrip("/")
     snapshots = f"{path}_snapshots"
-    done = [n for n in _numbered_folders(spark, snapshots, "upto=")
+    done = [n for n in numbered_folders(spark, snapshots, "upto=")
             if path_exists(spark, f"{snapshots}/upto={n}/_SUCCESS")]
     upto = max(done, default=-1)
-    newer = [n for n in _numbered_folders(spark, path, "batch_id=") if n > upto]
+    newer = [n for n in numbered_folders(spark, path, "batch_id=") if n > upto]
     columns = [*keys, *values, "batch_id"]
     parts = []
     if done:
