@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cardlens.functions.parsing import ratio, rounded_ratio
 from cardlens.functions.ranking import global_row_number, ntile_of
+from cardlens.functions.selection import rows_at_ranks
 from cardlens.operators.dimensions import SNAPSHOT
 
 DECILES = 10
@@ -55,6 +56,28 @@ def customer_value(fact: DataFrame, snapshot: dt.date = SNAPSHOT) -> DataFrame:
                 .alias("pct_of_total_value")))
 
 
+def customer_value_of_totals(totals: DataFrame, snapshot: dt.date = SNAPSHOT) -> DataFrame:
+    """``customer_value`` from stored totals per customer, without sorting the customers.
+
+    ``totals`` holds ``client_id``, ``txn_count``, ``total_value`` and
+    ``last_txn_date``. The last customer of each decile is found by counting; the
+    others are compared with these nine.
+    """
+    keyed = totals.withColumn("_down", -(F.col("total_value") * 100).cast("long"))
+    whole = totals.agg(F.count("*").alias("customers"), F.sum("total_value").alias("value")).first()
+    size, larger = divmod(whole.customers, DECILES)
+    last = sorted({i * size + min(i, larger) for i in range(1, DECILES)} - {0})
+    lasts = [F.struct(*(F.lit(v).cast("long") for v in row)) for row in rows_at_ranks(keyed, ["_down", "client_id"], last)]
+    own = F.struct("_down", "client_id")
+    decile = sum(((own > cut).cast("long") for cut in lasts), F.lit(1).cast("long"))
+    return keyed.select(
+        "client_id", "txn_count", "total_value",
+        rounded_ratio(F.col("total_value"), F.col("txn_count"), 2).alias("avg_txn_value"),
+        "last_txn_date", F.datediff(F.lit(snapshot), F.col("last_txn_date")).cast("long").alias("recency_days"),
+        decile.alias("value_decile"),
+        rounded_ratio(F.col("total_value"), F.lit(whole.value), 3, factor=100).alias("pct_of_total_value"))
+
+
 def monthly_trend(fact: DataFrame) -> DataFrame:
     monthly = (fact.groupBy(F.date_format("date_key", "yyyy-MM").alias("year_month"))
                .agg(F.sum("amount").alias("monthly_value"),

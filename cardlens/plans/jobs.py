@@ -546,6 +546,22 @@ def streaming_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                                    feed_path(data_dir, "fraud_labels"), table, ckpt)
 
 
+def streaming_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's value, decile and share of all value kept current from the stream."""
+    from cardlens.sources.raw import feed_path
+    from cardlens.streaming import jobs as streams
+    table, ckpt = _stream_paths(spark, data_dir, "customer_value")
+    return streams.customer_value(spark, _feed_stream(spark, data_dir),
+                                  feed_path(data_dir, "fraud_labels"), table, ckpt)
+
+
+def streaming_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's spending sessions kept current from the stream, late rows included."""
+    from cardlens.streaming.sessions import card_sessions
+    table, ckpt = _stream_paths(spark, data_dir, "card_sessions")
+    return card_sessions(spark, _feed_stream(spark, data_dir), table, ckpt)
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows delivered behind the feed's progress, per channel and delay class."""
     from cardlens.sources.raw import feed_path

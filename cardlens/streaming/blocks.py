@@ -47,7 +47,8 @@ class BlockTable:
     def replace(self, batch_id: int, changed: DataFrame) -> None:
         """Make ``changed`` the whole content of all blocks that occur in it."""
         path = f"{self._rows}/version={batch_id}"
-        changed.repartition("block").write.mode("overwrite").partitionBy("block").parquet(path)
+        # Gathers small blocks into one file each and splits large ones, by their measured size.
+        changed.hint("rebalance", "block").write.mode("overwrite").partitionBy("block").parquet(path)
         new = (self._spark.read.schema(self._schema).parquet(path).select("block").distinct()
                .withColumn("version", F.lit(batch_id).cast("long")))
         kept = self._versions(batch_id).join(new, "block", "left_anti").select("block", "version")

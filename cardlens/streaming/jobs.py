@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cardlens.operators.fact import fact_transactions
 from cardlens.operators.staging import stage_fraud_labels, stage_transactions
+from cardlens.operators.summaries import customer_value_of_totals
 from cardlens.sources.raw import read_parquet_feed
 from cardlens.schemas import RAW_LABELS
 from cardlens.streaming.sources import (latest_by_key, read_or_empty, run_to_end,
@@ -113,3 +114,12 @@ def customer_totals(spark: SparkSession, source: str, labels, table: str,
                    F.max("date_key").alias("last_txn_date")))
     return _maintain(spark, groups, ["client_id"],
                      ["txn_count", "total_value", "last_txn_date"], table, checkpoint)
+
+
+def customer_value(spark: SparkSession, source: str, labels, table: str,
+                   checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Value, decile and share of every customer, kept current from the stream.
+
+    A run reads the new transactions and the stored totals, not the old transactions.
+    """
+    return customer_value_of_totals(customer_totals(spark, source, labels, table, checkpoint, max_files_per_trigger))
