@@ -19,6 +19,8 @@ from cardlens.session import work_root
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 100_000
+# Of sketches that can be intersected: exact up to 16,384 customers a month.
+THETA_LG_K = 14
 
 
 def approx_distinct(column: str, lg_k: int = HLL_LG_K):
@@ -87,3 +89,22 @@ def approx_value_decile_bounds(per_customer_totals: DataFrame) -> DataFrame:
                               F.col("_q")[i].cast("decimal(22,2)").alias("lower_bound"))
                      for i, (d, _) in enumerate(cuts)])
     return g.select(F.inline(rows))
+
+
+def monthly_customer_sketches(raw_transactions: DataFrame) -> DataFrame:
+    """One sketch per month of the customers active in it, to be stored and compared later."""
+    return (raw_transactions.groupBy(F.date_format(F.to_date("date"), "yyyy-MM").alias("year_month"))
+            .agg(F.theta_sketch_agg("client_id", THETA_LG_K).alias("customers")))
+
+
+def customers_kept_between_months(sketches: DataFrame) -> DataFrame:
+    """Customers of each month, and how many of them are active in each later one.
+
+    Reads the monthly sketches alone: there is one per calendar month, so all pairs
+    of them are few.
+    """
+    before = sketches.select(F.col("year_month").alias("from_month"), F.col("customers").alias("then"))
+    later = sketches.select(F.col("year_month").alias("to_month"), F.col("customers").alias("now"))
+    return before.join(later, F.col("from_month") < F.col("to_month")).select(
+        "from_month", "to_month", F.theta_sketch_estimate("then").cast("double").alias("from_customers"),
+        F.theta_sketch_estimate(F.theta_intersection("then", "now")).cast("double").alias("kept_customers"))

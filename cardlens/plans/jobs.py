@@ -16,8 +16,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators import (approx, behaviour, fraud_patterns, measures, profiling,
-                                quality, reports, summaries)
+from cardlens.operators import (approx, behaviour, fraud_patterns, measures, merchant_groups,
+                                profiling, quality, reports, summaries)
 from cardlens.operators.fact import star_join
 from cardlens.plans.model import BuiltModel, StarModel
 from cardlens.session import job_path
@@ -470,6 +470,31 @@ def exported_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_exported_model(spark, out)
 
 
+def customers_kept_between_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated customers that any two months share, from one stored sketch per month."""
+    sketches = _persist(spark, data_dir, "sketches", "monthly_customers",
+                        approx.monthly_customer_sketches(_model(spark, data_dir).raw("card_transactions")))
+    return approx.customers_kept_between_months(sketches)
+
+
+def merchant_group_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a merchant group's share of spending changed its level."""
+    m = _model(spark, data_dir)
+    return merchant_groups.merchant_group_shifts(m.transactions, m.dim_mcc)
+
+
+def merchant_group_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order in which customers take up merchant groups, as frequent sequences."""
+    m = _model(spark, data_dir)
+    return merchant_groups.merchant_group_uptake(m.transactions, m.dim_mcc)
+
+
+def drillthrough_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the fact so that one customer or one day lies in few files; one row per file."""
+    from cardlens.sources.drillthrough import export_for_drillthrough
+    return export_for_drillthrough(_model(spark, data_dir).fact, job_path(spark, data_dir, "exports", "drillthrough"))
+
+
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund with the payment it takes back, or NULL where none fits."""
     from cardlens.operators.refunds import match_refunds
