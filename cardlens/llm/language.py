@@ -21,6 +21,8 @@ DIMENSIONS = 1024
 #: 0 stands for a gap between words, 1 to 26 for a to z; all other letters share the rest by code point.
 SYMBOLS = 128
 UNKNOWN = "und"
+#: Unrelated vectors rarely have a larger cosine.
+CHANCE = 2.5 / DIMENSIONS ** 0.5
 #: Characters and documents turned into vectors at a time.
 PART_CHARS, PART_DOCS = 1 << 19, 256
 
