@@ -17,24 +17,35 @@ from cardlens.llm.tables import stored
 from cardlens.session import job_path
 
 
+#: Characters from which on a text must resemble a learned language.
+LEAST_TOLD = 20
+
+
 def _with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, which no two rows share, as ids may be null or repeated.
+    """Rows as ``doc`` with a ``row`` that no two share, as ids may be null or repeated.
 
     The rows are written with it, so that every later read finds the same keys.
+    Inside ``doc``, no column can clash with those of a stage.
     """
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in which a learned language can be told.
+    """Keep documents in a wanted language.
 
-    Where no document names its language, none is learned; then every text with
-    a letter stays.
+    The setting ``spark.cardlens.languages`` names the wanted ones, with commas
+    between them; without it, all learned languages are wanted. Texts without a
+    letter go, and so do texts of ``LEAST_TOLD`` characters or more that resemble no
+    learned language more than chance would have it. Where no document names its
+    language, none is learned; then every text with a letter stays.
     """
     profiles = language.learn_profiles(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(profiles.predict()(F.col("text"))["lang_pred"] != language.UNKNOWN)
+    wanted = [x.strip() for x in spark.conf.get("spark.cardlens.languages", "").split(",") if x.strip()]
+    found = profiles.predict()(F.col("text"))
+    told = (F.length("text") < LEAST_TOLD) | (found["score"] > language.CHANCE)
+    return docs.where(found["lang_pred"].isin(wanted or profiles.languages) & told)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,10 +54,10 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     Rows without an id come last; among equal ids, a hash of the text decides.
     """
     keyed = _with_row_key(docs)
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("hash"), "_row")
-    kept = (simhash.near_duplicates(keyed.select(rank.alias("rank"), "text"), id_col="rank")
-            .where("rank._row = component_id._row").select("rank._row"))
-    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
+    rank = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), F.col("doc.doc_id").alias("id"), F.xxhash64("doc.text").alias("hash"), "row")
+    kept = (simhash.near_duplicates(keyed.select(rank.alias("rank"), "doc.text"), id_col="rank")
+            .where("rank.row = component_id.row").select("rank.row"))
+    return keyed.join(kept, "row", "left_semi").select("doc.*")
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,16 +71,19 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     A document comes as often as the mix takes its words, rounded.
     """
     keyed = _with_row_key(docs)
-    mix = mixing.mix_sources(keyed, id_col="_row", order_cols=("doc_id", "text"))
-    copies = mix.select("_row", F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("_copies")).where("_copies > 0")
-    return (keyed.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*docs.columns))
+    mix = mixing.mix_sources(keyed.select("row", "doc.doc_id", "doc.text", "doc.source"), id_col="row", order_cols=("doc_id", "text"))
+    copies = mix.select("row", F.round(F.col("taken") / F.nullif("size", F.lit(0))).cast("int").alias("copies")).where("copies > 0")
+    return keyed.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def placed_on_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the shard of each document, by its id or, without one, by its text."""
-    key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    return sharding.with_shard(docs, key).select(*docs.columns, "shard")
+    """Add the shard of each document, by its id or, without one, by its text.
+
+    An earlier column ``shard`` is replaced.
+    """
+    key = F.xxhash64("doc.doc_id", F.when(F.col("doc.doc_id").isNull(), F.col("doc.text")))
+    return (sharding.with_shard(docs.select(F.struct("*").alias("doc")), key)
+            .select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != "shard"), "shard"))
 
 
 STAGES = [
