@@ -16,8 +16,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlens.operators import (approx, behaviour, fraud_patterns, measures, merchant_groups,
-                                profiling, quality, reports, summaries)
+from cardlens.operators import (approx, behaviour, city_names, fraud_patterns, measures,
+                                merchant_groups, profiling, quality, reports, summaries)
 from cardlens.operators.fact import star_join
 from cardlens.plans.model import BuiltModel, StarModel
 from cardlens.session import job_path
@@ -477,6 +477,11 @@ def customers_kept_between_months(spark: SparkSession, data_dir: str) -> DataFra
     return approx.customers_kept_between_months(sketches)
 
 
+def merchant_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a merchant's city with the one name of its cluster."""
+    return city_names.merchant_city_names(_model(spark, data_dir).raw("card_transactions"))
+
+
 def merchant_group_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which a merchant group's share of spending changed its level."""
     m = _model(spark, data_dir)
