@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +68,9 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All texts with personal data replaced by surrogates.
 
     The key comes from the setting ``spark.cardlens.surrogateKey``; without it,
-    surrogates can be recomputed by anyone who knows a value.
+    each run draws its own, and surrogates of different runs don't agree.
     """
-    key = spark.conf.get("spark.cardlens.surrogateKey", "")
+    key = spark.conf.get("spark.cardlens.surrogateKey", "") or token_hex(32)
     return surrogates.replace_personal_data(_table(spark, data_dir, "documents"), key)
 
 

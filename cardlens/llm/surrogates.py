@@ -31,7 +31,7 @@ EARLIER = rf"(?:\p{{Lu}}[\p{{L}}'’-]{{1,30}}\x20|{INITIALS})?" * 3
 #: Patterns of personal data. Each is tried only where a token begins.
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[\x20.-]?)?\(\d{2,4}\)[\x20.-]?\d{3,4}[\x20.-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[\x20.-]?\d{2,4}){2,4}(?!\w)|(?<![\w-])\d{3}-\d{2,3}-\d{4}(?![\w-])"
+PHONE = r"(?<![\w+])(?:\+\d{1,3}[\x20.-]?)?\(\d{2,4}\)[\x20.-]?\d{3,4}[\x20.-]?\d{3,4}(?!\w)|(?<![\w+])\+\d(?:[\x20.-]?\d){6,14}(?!\w)|(?<![\w-])\d{3}-\d{2,3}-\d{4}(?![\w-])"
 PHONE += r"|(?<![\w.+-])(?:1[\x20.-])?\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]|\.\d)|(?<![\w.+-])0\d(?:[\x20.-]\d{2}){4}(?![\w-]|[\x20.]\d)"
 CARD = r"(?<![\w-])\d(?:[\x20-]?\d){12,18}(?![\w-])"
 PERSON = rf"(?=\p{{Lu}})(?<=(?<!\p{{L}}){TITLE}{EARLIER}){NAME}"
@@ -105,9 +105,18 @@ def _mentions(texts: DataFrame) -> DataFrame:
                 .when(first & gender.isNotNull(), gender).otherwise("surname"))
         return F.struct(shown.alias("shown"), kind.alias("kind"),
                         F.when(kind.isin("phone", "card"), digits).otherwise(F.lower(shown)).alias("value"))
+    def of_kind(kind: str) -> Column:
+        return F.array_distinct(F.transform(F.filter("found", lambda m: m["kind"] == kind), lambda m: m["value"]))
+
+    # A name has one kind in a text, whatever title or name stands beside it: the first in this order.
+    given = ("given_f", "given_m", "given_x")
+    one_kind = F.transform("found", lambda m: F.struct(m["shown"].alias("shown"), F.when(
+        m["kind"].isin(*given, "surname"), F.coalesce(*(F.when(F.array_contains(kind, m["value"]), F.lit(kind)) for kind in given), m["kind"]))
+        .otherwise(m["kind"]).alias("kind"), m["value"].alias("value")))
     return (texts.withColumn("shown", F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)))
             .withColumn("gaps", F.split("text", PERSONAL, -1))
-            .withColumn("found", F.transform("shown", described)).drop("shown"))
+            .withColumn("found", F.transform("shown", described))
+            .withColumns({kind: of_kind(kind) for kind in given}).withColumn("found", one_kind).drop("shown", *given))
 
 
 def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -147,13 +156,15 @@ def _with_bare_names(gap: Column, chosen: Column) -> Column:
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Replace the personal data in every text.
 
-    The same value and ``key`` give the same surrogate in all texts of a run.
+    The same value and ``key`` give the same surrogate in all texts of a run. Keep
+    the key secret: who has it can tell which surrogate a value gets.
     Returns one row per input row: the id, the new ``text`` and ``n_replaced``.
     Texts without personal data, null and empty ones stay as they are.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    held = F.coalesce(F.col("text").rlike(PERSONAL), F.lit(False))
-    found = stored(_mentions(texts.where(held)).select(F.xxhash64("id", "text").alias("row"), "id", "gaps", "found"))
+    found = stored(_mentions(texts.where(F.col("text").rlike(PERSONAL))).select(F.xxhash64("id", "text").alias("row"), "id", "gaps", "found"))
     listed = found.select("row", F.explode(F.array_distinct(F.transform("found", lambda m: F.struct(m["kind"], m["value"])))).alias("m"))
     chosen = (listed.select("row", "m.*").distinct().join(distinct_surrogates(listed.select("m.*"), key), ["kind", "value"])
               .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "kind", "value"), "surrogate"))).alias("chosen")))
@@ -163,4 +174,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
                 .withColumn("parts", F.transform("gaps", lambda gap: _with_bare_names(gap, F.col("chosen"))))
                 .select("id", joined.alias("text"), (F.size("found") + F.aggregate(
                     F.flatten("parts"), F.lit(0), lambda n, p: n + p["n"])).alias("n_replaced")))
-    return texts.where(~held).withColumn("n_replaced", F.lit(0)).union(replaced).toDF(id_col, "text", "n_replaced")
+    # Looking up the rows found is cheaper than matching the patterns against the whole corpus once more.
+    others = (texts.withColumn("row", F.xxhash64("id", "text")).join(found.select("row").distinct(), "row", "left_anti")
+              .select("id", "text", F.lit(0).alias("n_replaced")))
+    return others.union(replaced).toDF(id_col, "text", "n_replaced")

@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 from cardlens.llm import surrogates
 from cardlens.llm.surrogates import distinct_surrogates, replace_personal_data
 
@@ -76,3 +78,18 @@ def test_repeated_rows_and_no_rows(spark):
     texts = [r.text for r in replace_personal_data(docs, "k").collect()]
     assert len(texts) == 3 and len(set(texts)) == 1
     assert replace_personal_data(docs.limit(0), "k").count() == 0
+
+
+def test_a_name_has_one_surrogate_whatever_stands_beside_it(spark):
+    # All people and numbers are made up for the test.
+    texts = ["Mrs Anna Smith came. Mrs Anna left.", "Mrs Anna Smith and Dr Anna Smith", "Call +33 6 12 34 56 78, or +49 30 1234567 now", "Version +12 345"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
+    anna, smith = re.fullmatch(r"Mrs (\w+) (\w+) came\. Mrs \1 left\.", got[0]).groups()
+    assert got[1] == f"Mrs {anna} {smith} and Dr {anna} {smith}" and "Anna" != anna
+    assert re.fullmatch(r"Call \+\d\d \d( \d\d){4}, or \+\d\d \d\d \d{7} now", got[2]) and "12 34 56" not in got[2] and got[3] == texts[3]
+
+
+def test_a_key_is_demanded(spark):
+    with pytest.raises(ValueError, match="key"):
+        replace_personal_data(spark.createDataFrame([(1, "a")], "doc_id long, text string"), "")
