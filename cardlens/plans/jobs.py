@@ -612,6 +612,14 @@ def fraud_score_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
         model_path=job_path(spark, data_dir, "models", "fraud_gbt"))
 
 
+def customer_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each customer goes quiet in the three months after the snapshot, with a backtest."""
+    from cardlens.operators import churn
+    m = _model(spark, data_dir)
+    return churn.customer_churn_risk(m.fact, m.customer_value, job_path(spark, data_dir, "scores", "customer_churn_risk"),
+                                     job_path(spark, data_dir, "models", "customer_churn"))
+
+
 # --- further reports ---------------------------------------------------------------
 
 def fraud_by_card_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
