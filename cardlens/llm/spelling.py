@@ -24,7 +24,7 @@ from cardlens.llm.tables import Stored, stored
 from cardlens.llm.words import utf8
 
 #: Distinct words that a task counts before it hands them on.
-WORDS_AT_A_TIME = 500_000
+WORDS_AT_A_TIME = 200_000
 
 
 def word_counts(docs: DataFrame, text_col: str = "text",
