@@ -28,15 +28,39 @@ def _grand_total(totals: DataFrame, column: str, alias: str) -> DataFrame:
     return totals.agg(F.sum(column).alias(alias))
 
 
+def customer_totals(fact: DataFrame) -> DataFrame:
+    """What ``customer_value`` needs of each customer's transactions."""
+    return (fact.where(F.col("client_id").isNotNull())
+            .groupBy("client_id")
+            .agg(F.count(F.lit(1)).alias("txn_count"),
+                 F.sum("amount").alias("total_value"),
+                 F.count("amount").alias("_amounts"),
+                 F.max("date_key").alias("last_txn_date")))
+
+
+def monthly_totals(fact: DataFrame) -> DataFrame:
+    """What ``monthly_trend`` needs of each month's transactions."""
+    return (fact.groupBy(F.date_format("date_key", "yyyy-MM").alias("year_month"))
+            .agg(F.sum("amount").alias("monthly_value"),
+                 F.count(F.lit(1)).alias("monthly_txns")))
+
+
+def added_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Totals of two sets of transactions as those of both: dates by the latest, the rest by sum."""
+    key, *values = new.columns
+    both = stored.unionByName(new).groupBy(key).agg(
+        *((F.max if c == "last_txn_date" else F.sum)(c).alias(c) for c in values))
+    return both.select(key, *(F.col(c).cast(new.schema[c].dataType) for c in values))
+
+
 def customer_value(fact: DataFrame, snapshot: dt.date = SNAPSHOT) -> DataFrame:
-    per_customer = (fact.where(F.col("client_id").isNotNull())
-                    .groupBy("client_id")
-                    .agg(F.count(F.lit(1)).alias("txn_count"),
-                         F.sum("amount").alias("total_value"),
-                         F.count("amount").alias("_amounts"),
-                         F.max("date_key").alias("last_txn_date")))
+    return ranked_customers(customer_totals(fact), snapshot)
+
+
+def ranked_customers(totals: DataFrame, snapshot: dt.date = SNAPSHOT) -> DataFrame:
+    """``customer_value`` from the totals of each customer."""
     ranked = global_row_number(
-        per_customer,
+        totals,
         [F.col("total_value").desc_nulls_last(), F.col("client_id").asc()],
         rank_col="_rank", count_col="_customers")
     # The grand total is read from the checkpointed ranking, not recomputed.
@@ -79,9 +103,11 @@ def customer_value_of_totals(totals: DataFrame, snapshot: dt.date = SNAPSHOT) ->
 
 
 def monthly_trend(fact: DataFrame) -> DataFrame:
-    monthly = (fact.groupBy(F.date_format("date_key", "yyyy-MM").alias("year_month"))
-               .agg(F.sum("amount").alias("monthly_value"),
-                    F.count(F.lit(1)).alias("monthly_txns")))
+    return trend_of_months(monthly_totals(fact))
+
+
+def trend_of_months(monthly: DataFrame) -> DataFrame:
+    """``monthly_trend`` from the totals of each month."""
     # One row per month present: bounded by the calendar, so a global frame
     # over it is cheap at any data volume.
     order = Window.orderBy(F.col("year_month").asc_nulls_last())

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.operators import dimensions, fact, quality, staging, summaries
 from cardlens.plans.jobs import write_table
-from cardlens.schemas import MODEL_TABLE_WIDTHS, SENSITIVE_COLUMNS
+from cardlens.schemas import MODEL_TABLE_WIDTHS, RAW_FEEDS, SENSITIVE_COLUMNS
+from cardlens.sources.builds import built_table, name_build
 from cardlens.sources.raw import read_feed
 
 log = logging.getLogger("cardlens")
@@ -39,11 +40,17 @@ def _check(name: str, df: DataFrame, checks: list) -> None:
 def rebuild_model(spark: SparkSession, data_dir: str, out_dir: str,
                   snapshot=dimensions.SNAPSHOT,
                   calendar=(dimensions.CALENDAR_START, dimensions.CALENDAR_END),
-                  expected_counts: dict[str, int] | None = None) -> DataFrame:
+                  expected_counts: dict[str, int] | None = None,
+                  feeds: dict[str, DataFrame] | None = None) -> DataFrame:
     """Build every table under ``out_dir``; one (table_name, row_count) row
-    per model table, counted from the written table."""
+    per model table, counted from the written table.
+
+    ``feeds`` replaces raw feeds of ``data_dir``, by name. Deliveries that an
+    earlier build in this folder took in no longer count.
+    """
     out = out_dir.rstrip("/")
     checks: list = []
+    name_build(spark, out)
 
     def put(layer, name, df, compression=None):
         return write_table(df, f"{out}/{layer}/{name}", compression)
@@ -53,9 +60,8 @@ def rebuild_model(spark: SparkSession, data_dir: str, out_dir: str,
             futures = {name: pool.submit(put, layer, name, df) for name, df in frames.items()}
             return {name: f.result() for name, f in futures.items()}
 
-    raw = {t: read_feed(spark, data_dir, t) for t in
-           ("card_transactions", "cardholders", "payment_cards", "merchant_codes",
-            "fraud_labels")}
+    feeds = feeds or {}
+    raw = {t: feeds[t] if t in feeds else read_feed(spark, data_dir, t) for t in RAW_FEEDS}
     stg = put_all("staging", {
         "transactions": staging.stage_transactions(raw["card_transactions"]),
         "users": staging.stage_users(raw["cardholders"]),
@@ -104,25 +110,13 @@ def rebuild_model(spark: SparkSession, data_dir: str, out_dir: str,
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def is_complete(spark: SparkSession, table_dir: str) -> bool:
-    """Whether a written table's job committed: Spark leaves ``_SUCCESS``
-    only after every task's files have been published."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
-
-
 def audit_exported_model(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read each exported model table back on its own: rows, columns and the
     number of sensitive columns (always expected to be 0).  A table whose
     write never committed is refused rather than counted."""
     rows = []
     for name in MODEL_TABLES:
-        table_dir = f"{out_dir.rstrip('/')}/model/{name}"
-        if not is_complete(spark, table_dir):
-            raise RuntimeError(f"{table_dir} is incomplete: its write did not commit")
-        df = spark.read.parquet(table_dir)
+        df = built_table(spark, out_dir.rstrip("/"), "model", name)
         sensitive = sum(1 for c in df.columns if c in SENSITIVE_COLUMNS)
         rows.append((name, df.count(), len(df.columns), sensitive))
     return spark.createDataFrame(

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlens.operators import dimensions, fact, staging, summaries
+from cardlens.sources.builds import built_table
 from cardlens.sources.raw import read_feed
 
 
@@ -89,7 +90,8 @@ class StarModel:
 
 
 class BuiltModel(StarModel):
-    """The star read back from a finished ``model_rebuild`` output folder.
+    """The star read back from a finished ``model_rebuild`` output folder,
+    with the deliveries taken in since.
 
     Reports over a built model scan the written ZSTD fact and dimensions
     instead of re-running staging and the label join, which is how a
@@ -101,11 +103,7 @@ class BuiltModel(StarModel):
         self.build_dir = build_dir.rstrip("/")
 
     def _table(self, layer: str, name: str) -> DataFrame:
-        from cardlens.plans.build import is_complete
-        path = f"{self.build_dir}/{layer}/{name}"
-        if not is_complete(self.spark, path):
-            raise RuntimeError(f"{path} is incomplete: its write did not commit")
-        return self.spark.read.parquet(path)
+        return built_table(self.spark, self.build_dir, layer, name)
 
     @cached_property
     def transactions(self) -> DataFrame:

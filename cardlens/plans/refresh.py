@@ -1,10 +1,13 @@
-"""Takes deliveries of transactions into a finished model, one after the other.
+"""Takes deliveries of transactions into a finished build, one after the other.
 
-Nothing that is written is changed afterwards. Each delivery adds its own fact
-rows and a new version of the smaller tables; it counts once its report is
-written, which is the last step. A refresh that stopped before is simply started
-again, and a delivery that was taken in already changes nothing. One refresh of a
-model may run at a time.
+Reports over the build then show the new rows too. Nothing that is written is
+changed afterwards: each delivery adds its own transactions and a new version of
+the smaller tables. It counts once its report is written, which is the last step.
+A refresh that stopped before is simply started again, and a delivery that was
+taken in already changes nothing. One refresh of a build may run at a time.
+
+Customers and months are summed over the new rows alone and added to the sums
+stored with the delivery before, so the fact is summed whole only once.
 """
 
 from __future__ import annotations
@@ -14,70 +17,68 @@ from pyspark.sql import functions as F
 
 from cardlens.operators import dimensions, staging, summaries
 from cardlens.operators.fact import fact_transactions
-from cardlens.plans.build import MODEL_TABLES, is_complete
+from cardlens.plans.build import MODEL_TABLES
 from cardlens.plans.jobs import write_table
+from cardlens.sources.builds import built_table, delivery_folders
 
 FACT = "fact_transactions"
 REPORT = "table_name string, row_count bigint, added_rows bigint, removed_rows bigint"
+#: The stored sums and how they are taken from fact rows.
+TOTALS = {"customers": summaries.customer_totals, "months": summaries.monthly_totals}
 
 
-def deliveries_taken(spark: SparkSession, model_dir: str) -> int:
-    """How many deliveries the model holds."""
-    taken = 0
-    while is_complete(spark, f"{model_dir}/reports/{taken}"):
-        taken += 1
-    return taken
-
-
-def refreshed_tables(spark: SparkSession, model_dir: str) -> dict[str, DataFrame]:
-    """The current tables of a model, by name; none before the first delivery."""
-    taken = deliveries_taken(spark, model_dir)
-    if not taken:
-        return {}
-    tables = {name: spark.read.parquet(f"{model_dir}/tables/{taken - 1}/{name}") for name in MODEL_TABLES if name != FACT}
-    return tables | {FACT: spark.read.parquet(*(f"{model_dir}/{FACT}/{i}" for i in range(taken)))}
-
-
-def changed_rows(old: DataFrame | None, new: DataFrame) -> tuple[int, int]:
+def changed_rows(old: DataFrame, new: DataFrame) -> tuple[int, int]:
     """Rows of ``new`` missing from ``old`` and the reverse, copies counted and NULLs equal."""
-    signed = new.withColumn("_sign", F.lit(1))
-    if old is not None:
-        signed = signed.unionByName(old.withColumn("_sign", F.lit(-1)))
+    signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
     left = signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_more"))
     row = left.agg(F.sum(F.greatest("_more", F.lit(0))), F.sum(F.greatest(-F.col("_more"), F.lit(0)))).first()
     return row[0] or 0, row[1] or 0
 
 
-def refresh_model(spark: SparkSession, feeds: dict[str, DataFrame], delivery: str, model_dir: str,
+def refresh_model(spark: SparkSession, feeds: dict[str, DataFrame], delivery: str, build_dir: str,
                   snapshot=dimensions.SNAPSHOT,
                   calendar=(dimensions.CALENDAR_START, dimensions.CALENDAR_END)) -> DataFrame:
-    """Take the transactions of ``feeds`` into the model, under the name ``delivery``.
+    """Take the transactions of ``feeds`` into a build, under the name ``delivery``.
 
     ``feeds`` holds the five raw feeds; ``card_transactions`` has the new rows
     only, the others are whole. Labels of transactions delivered earlier are
-    taken as settled. Returns what changed, one row per table; for a delivery
-    taken in before, what it changed then.
+    taken as settled. Returns what changed, one row per model table; for a
+    delivery taken in before, what it changed then.
     """
-    taken = deliveries_taken(spark, model_dir)
-    if taken:
-        reports = spark.read.parquet(*(f"{model_dir}/reports/{i}" for i in range(taken)))
+    build_dir = build_dir.rstrip("/")
+    earlier, folder = delivery_folders(spark, build_dir)
+    if folder is None:
+        raise RuntimeError(f"{build_dir} holds no finished build to refresh")
+    if earlier:
+        reports = spark.read.parquet(*(f"{f}/report" for f in earlier))
         known = reports.where(F.col("delivery") == delivery).drop("delivery")
         if not known.isEmpty():
             return known
-    old = refreshed_tables(spark, model_dir)
-    added = write_table(fact_transactions(staging.stage_transactions(feeds["card_transactions"]),
-                                          staging.stage_fraud_labels(feeds["fraud_labels"])),
-                        f"{model_dir}/{FACT}/{taken}", "zstd")
-    fact = spark.read.parquet(*(f"{model_dir}/{FACT}/{i}" for i in range(taken + 1)))
-    new = {"dim_customer": dimensions.dim_customer(staging.stage_users(feeds["cardholders"])),
-           "dim_card": dimensions.dim_card(staging.stage_cards(feeds["payment_cards"]), snapshot),
-           "dim_mcc": dimensions.dim_mcc(staging.stage_mcc(feeds["merchant_codes"])),
+    old = {name: built_table(spark, build_dir, "model", name) for name in MODEL_TABLES}
+
+    staged = {"transactions": staging.stage_transactions(feeds["card_transactions"]),
+              "users": staging.stage_users(feeds["cardholders"]),
+              "cards": staging.stage_cards(feeds["payment_cards"]),
+              "mcc": staging.stage_mcc(feeds["merchant_codes"]),
+              "fraud_labels": staging.stage_fraud_labels(feeds["fraud_labels"])}
+    staged = {name: write_table(table, f"{folder}/staging/{name}") for name, table in staged.items()}
+    added = write_table(fact_transactions(staged["transactions"], staged["fraud_labels"]),
+                        f"{folder}/model/{FACT}", "zstd")
+    totals = {}
+    for name, summed in TOTALS.items():
+        before = spark.read.parquet(f"{earlier[-1]}/totals/{name}") if earlier else summed(old[FACT])
+        totals[name] = write_table(summaries.added_totals(before, summed(added)), f"{folder}/totals/{name}")
+
+    new = {"dim_customer": dimensions.dim_customer(staged["users"]),
+           "dim_card": dimensions.dim_card(staged["cards"], snapshot),
+           "dim_mcc": dimensions.dim_mcc(staged["mcc"]),
            "dim_date": dimensions.dim_date(spark, *calendar),
-           "customer_value": summaries.customer_value(fact, snapshot),
-           "monthly_trend": summaries.monthly_trend(fact)}
-    report = [(FACT, fact.count(), added.count(), 0)]
+           "customer_value": summaries.ranked_customers(totals["customers"], snapshot),
+           "monthly_trend": summaries.trend_of_months(totals["months"])}
+    more = added.count()
+    report = [(FACT, old[FACT].count() + more, more, 0)]
     for name, table in new.items():
-        written = write_table(table, f"{model_dir}/tables/{taken}/{name}")
-        report.append((name, written.count(), *changed_rows(old.get(name), written)))
+        written = write_table(table, f"{folder}/model/{name}")
+        report.append((name, written.count(), *changed_rows(old[name], written)))
     rows = spark.createDataFrame(report, REPORT).withColumn("delivery", F.lit(delivery)).coalesce(1)
-    return write_table(rows, f"{model_dir}/reports/{taken}").drop("delivery")
+    return write_table(rows, f"{folder}/report").drop("delivery")

@@ -85,7 +85,7 @@ def test_report_grains(spark, tmp_path):
 def test_uncommitted_table_is_refused(spark, tmp_path):
     import pytest
 
-    from cardlens.plans.build import is_complete
+    from cardlens.sources.builds import is_complete
     src = write_feeds(spark, str(tmp_path / "feeds"))
     out = str(tmp_path / "build")
     rebuild_model(spark, src, out)
