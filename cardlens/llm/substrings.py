@@ -1,13 +1,14 @@
 """Removal of word passages that occur more than once in a corpus.
 
-Works level by level on ever longer windows. A window can only repeat if the
-shorter windows inside it repeat, so each level looks only at windows whose part
-of half the length was found more than once, until the wanted length is reached
-or no candidate is left.
-
-The first level has to look at the whole corpus. It takes, from each window of
-the wanted length, the one part whose hash is smallest. Equal windows choose the
-same part, so no repetition is lost, and only about one part in ten is shuffled.
+Works level by level on windows of doubling length. A window can only repeat if
+the shorter windows inside it repeat, so each level looks only where the level
+before found a repetition, until the wanted length is reached or no candidate is
+left.
+
+No level looks at all of its windows. From each window of the wanted length it
+takes the one part of its own length whose hash is smallest. Equal windows choose
+the same part, so no repetition is lost, and only about one part in fourteen is
+shuffled at first.
 """
 
 from __future__ import annotations
@@ -47,12 +48,42 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def chosen_parts(parts: np.ndarray, inside: int) -> np.ndarray:
-    """Positions of the smallest of each ``inside`` neighbouring part hashes."""
+def level_lengths(window: int, shortest: int) -> list[int]:
+    """Window lengths of the levels: each twice the one before (less one if odd), up to ``window``."""
+    lengths = [window]
+    while lengths[0] > shortest:
+        lengths.insert(0, (lengths[0] + 1) // 2)
+    return lengths
+
+
+def smallest_parts(parts: np.ndarray, inside: int) -> np.ndarray:
+    """Position of the smallest, then first, of each ``inside`` neighbouring part hashes."""
     if len(parts) < inside:
         return np.empty(0, np.int64)
-    ranges = np.lib.stride_tricks.sliding_window_view(parts, inside)
-    return np.unique(np.arange(len(ranges)) + ranges.argmin(axis=1))
+    at, reach = np.arange(len(parts)), 1
+    while reach < inside:
+        step = min(reach, inside - reach)
+        left, right = at[:-step], at[step:]
+        at = np.where(parts[right] < parts[left], right, left)
+        reach += step
+    return at
+
+
+def level_parts(words: np.ndarray, window: int, length: int, shorter: int | None = None,
+                repeated: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the parts of ``length`` words that a level compares.
+
+    From the second level on, only windows whose part of ``shorter`` words starts at
+    one of ``repeated`` take part.
+    """
+    parts = mixed(window_hashes(words, length))
+    at = smallest_parts(parts, window - length + 1)
+    if shorter is not None:
+        again = np.zeros(len(words), bool)
+        again[repeated] = True
+        at = at[again[smallest_parts(mixed(window_hashes(words, shorter)), window - shorter + 1)]]
+    at = np.unique(at)
+    return at, parts[at]
 
 
 def covered(starts: np.ndarray, length: int, n_words: int) -> np.ndarray:
@@ -95,39 +126,36 @@ def _windows(rows: DataFrame, hashes_of) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window: int = 35) -> DataFrame:
+                             window: int = 35, shortest: int = 9) -> DataFrame:
     """Remove every word that a repeated window of ``window`` words covers.
 
     A window counts as repeated if its word sequence also starts anywhere else,
     in the same document or another; all windows are judged on the input text.
+    The first level compares windows of at most ``shortest`` words; the result
+    doesn't depend on it.
 
     Returns one row per input row: the id, ``n_words``, ``n_removed``, ``kept``
     (the remaining words joined by one space) and ``spans`` (start and end word
     of each removed stretch). Null and empty texts have no words. Rows that
     repeat an id and text are copies of each other and lose their long passages.
     """
-    half = (window + 1) // 2
-    inside = window - half + 1
-
-    def first_level(words, _):
-        parts = mixed(window_hashes(words, half))
-        at = chosen_parts(parts, inside)
-        return at, parts[at]
-
-    def last_level(words, parts):
-        if parts is None or len(words) < window:
-            return np.empty(0, np.int64), words[:0]
-        # A window is a candidate if the part that it chose repeats.
-        ranges = np.lib.stride_tricks.sliding_window_view(mixed(window_hashes(words, half)), inside)
-        again = np.zeros(len(words), bool)
-        again[parts] = True
-        at = np.flatnonzero(again[np.arange(len(ranges)) + ranges.argmin(axis=1)])
-        return at, mixed(window_hashes(words, window))[at]
-
     texts = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"),
                         F.col(text_col).alias("text"))
-    candidates = stored(_repeated(_windows(texts.select("key", "text"), first_level)))
-    repeated = _repeated(_windows(texts.join(candidates, "key"), last_level))
+    shorter, repeated = None, None
+    for length in level_lengths(window, shortest):
+        rows = texts.select("key", "text")
+        if repeated is not None:
+            rows = rows.join(repeated, "key")
+
+        def compared(words, starts, length=length, shorter=shorter):
+            return level_parts(words, window, length, shorter, starts)
+
+        repeated = _repeated(_windows(rows, compared))
+        if length < window:
+            repeated = stored(repeated)
+            if repeated.isEmpty():
+                break
+        shorter = length
 
     @F.arrow_udf("n_words long, n_removed long, kept string, spans array<struct<start:int,end:int>>")
     def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
