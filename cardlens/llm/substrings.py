@@ -20,13 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.llm.tables import stored
+from cardlens.llm.tables import Stored, stored, stored_by
 from cardlens.llm.words import utf8, word_hashes
 
 #: Odd multiplier of the rolling window hash, modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 #: Windows that a task hands on together.
 ROWS_AT_A_TIME = 100_000
+#: A window hash with more than one in so many of the repeated windows is dealt to several tasks.
+#: Fewer hashes than this can be that frequent, so their table is small whatever the corpus.
+SHARES = 1000
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -96,8 +99,18 @@ def covered(starts: np.ndarray, length: int, n_words: int) -> np.ndarray:
 
 def _repeated(windows: DataFrame) -> DataFrame:
     """Per document, the starts of windows whose hash occurs more than once."""
-    again = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
-    return (windows.join(again, "hash", "left_semi")
+    again = Stored(windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")).rows
+    share = (again.agg(F.sum("n")).first()[0] or 0) // SHARES + 1
+    again = again.select("hash", F.expr(f"n div {share}").alias("most"))
+
+    def of_part(part):
+        """The hash under which a part of a frequent hash is joined; part 0 keeps the plain one."""
+        return F.when(part > 0, F.xxhash64("hash", part)).otherwise(F.col("hash")).alias("hash")
+
+    dealt = F.pmod(F.xxhash64("key", "start"), F.coalesce("most", F.lit(0)) + 1)
+    parts = again.select("hash", F.explode(F.sequence(F.lit(0).cast("long"), "most")).alias("part"))
+    return (windows.join(F.broadcast(again.where("most > 0")), "hash", "left").select(of_part(dealt), "key", "start")
+            .join(parts.select(of_part(F.col("part"))), "hash", "left_semi")
             .groupBy("key").agg(F.collect_set("start").alias("starts")))
 
 
@@ -139,8 +152,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     of each removed stretch). Null and empty texts have no words. Rows that
     repeat an id and text are copies of each other and lose their long passages.
     """
-    texts = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"),
-                        F.col(text_col).alias("text"))
+    # Every level joins its findings to the texts, which are therefore shuffled once, by a key that no two rows share.
+    texts = stored_by(docs.select(F.monotonically_increasing_id().alias("key"), F.col(id_col).alias("id"),
+                                  F.col(text_col).alias("text")), "key")
     shorter, repeated = None, None
     for length in level_lengths(window, shortest):
         rows = texts.select("key", "text")

@@ -31,3 +31,12 @@ class Stored:
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared working folder and read them from there."""
     return Stored(rows).rows
+
+
+def stored_by(rows: DataFrame, key: str) -> DataFrame:
+    """Write ``rows`` in buckets of ``key``, so that no later join on it shuffles them again."""
+    spark, name = rows.sparkSession, f"cardlens_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartition(buckets, key).write.bucketBy(buckets, key).option("compression", "zstd")
+     .option("path", f"{work_root(spark)}/cardlens/tables/{name}").saveAsTable(name, format="parquet"))
+    return spark.table(name)
