@@ -1,6 +1,6 @@
 """Replaces personal data by surrogates of the same kind and form.
 
-Emails, addresses of computers, phone and card numbers, and names that follow a
+Emails, addresses of computers, phone, card and bank account numbers, and names that follow a
 form of address are found by pattern, and so are other mentions of these names in
 the same text; people who are never addressed by a title are not found. Every distinct value gets one surrogate,
 made from a secret key, so mentions of the same person still agree across the
@@ -34,9 +34,11 @@ ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[\x20.-]?)?\(\d{2,4}\)[\x20.-]?\d{3,4}[\x20.-]?\d{3,4}(?!\w)|(?<![\w+])\+\d(?:[\x20.-]?\d){6,14}(?!\w)|(?<![\w-])\d{3}-\d{2,3}-\d{4}(?![\w-])"
 PHONE += r"|(?<![\w.+-])(?:1[\x20.-])?\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]|\.\d)|(?<![\w.+-])0\d(?:[\x20.-]\d{2}){4}(?![\w-]|[\x20.]\d)"
 CARD = r"(?<![\w-])\d(?:[\x20-]?\d){12,18}(?![\w-])"
+#: International bank account numbers, whole or in groups of four.
+ACCOUNT = r"(?<![\w-])[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)(?![\w-])"
 PERSON = rf"(?=\p{{Lu}})(?<=(?<!\p{{L}}){TITLE}{EARLIER}){NAME}"
 BARE = rf"(?<!\p{{L}}){NAME}"
-PERSONAL = "|".join((EMAIL, ADDRESS, PHONE, CARD, PERSON))
+PERSONAL = "|".join((EMAIL, ADDRESS, PHONE, CARD, ACCOUNT, PERSON))
 
 LETTERS = {"latin": ("bdfgklmnprstvz", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу")}
 ENDINGS = {"latin": {"given_f": "na", "given_m": "n", "given_x": "ri", "surname": "sen"},
@@ -65,6 +67,16 @@ def _card(value: Column, seed: Column) -> Column:
     return F.concat(body, F.pmod(-F.aggregate(doubled, F.lit(0), lambda a, d: a + F.coalesce(d, F.lit(0))), F.lit(10)).cast("string"))
 
 
+def _account(value: Column, seed: Column) -> Column:
+    """An account number of the same country and form with valid check digits."""
+    country, body = F.substr(value, F.lit(1), F.lit(2)), _like(F.substr(value, F.lit(5)), seed)
+    # Letters count as 10 to 35; the country and its check digits, here 00, come last.
+    numbers = F.transform(F.filter(F.split(F.concat(body, country, F.lit("00")), ""), lambda c: c != ""),
+                          lambda c: F.position(c, F.lit("0123456789abcdefghijklmnopqrstuvwxyz")) - 1)
+    rest = F.aggregate(numbers, F.lit(0), lambda a, n: F.pmod(a * F.when(n > 9, 100).otherwise(10) + n, F.lit(97)))
+    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), body)
+
+
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """The replacement of a value, in its plain form (see ``_mentions``).
 
@@ -86,6 +98,7 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
                 F.substring_index(value, "@", 1), F.repeat(F.lit("x"), attempt)), seed), F.lit("@"), _like(
                 host, F.sha2(F.concat_ws("\0", F.lit(key), domain), 256)), ending))
             .when(kind == "address", octets).when(kind == "card", _card(value, seed))
+            .when(kind == "account", _account(value, seed))
             .when(kind == "phone", _like(value, seed)).otherwise(names))
 
 
@@ -102,9 +115,11 @@ def _mentions(texts: DataFrame) -> DataFrame:
         digits = F.regexp_replace(shown, "[^0-9]", "")
         kind = (F.when(shown.contains("@"), "email").when(shown.rlike(rf"^{ADDRESS}$"), "address")
                 .when(shown.rlike(rf"^(?:{PHONE})$"), "phone").when(shown.rlike("^[0-9]"), "card")
+                .when(shown.rlike(rf"^{ACCOUNT}$"), "account")
                 .when(first & gender.isNotNull(), gender).otherwise("surname"))
         return F.struct(shown.alias("shown"), kind.alias("kind"),
-                        F.when(kind.isin("phone", "card"), digits).otherwise(F.lower(shown)).alias("value"))
+                        F.when(kind.isin("phone", "card"), digits).when(kind == "account", F.lower(F.replace(shown, F.lit(" "))))
+                        .otherwise(F.lower(shown)).alias("value"))
     def of_kind(kind: str) -> Column:
         return F.array_distinct(F.transform(F.filter("found", lambda m: m["kind"] == kind), lambda m: m["value"]))
 
@@ -137,10 +152,13 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
 
 def _shaped(surrogate: Column, shown: Column, kind: Column) -> Column:
     """A surrogate in the form of the mention: its separators, or its capitals."""
+    def given(c: Column) -> Column:
+        return c.rlike("[0-9]") | ((kind == "account") & c.rlike("[A-Z]"))
+
     filled = F.aggregate(F.split(shown, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("next")), lambda state, c: F.struct(
-        F.concat(state["text"], F.when(c.rlike("[0-9]"), F.substr(surrogate, state["next"], F.lit(1))).otherwise(c)).alias("text"),
-        (state["next"] + c.rlike("[0-9]").cast("int")).alias("next")), lambda state: state["text"])
-    return (F.when(kind.isin("phone", "card"), filled).when((F.upper(shown) == shown) & (F.lower(shown) != shown), F.upper(surrogate))
+        F.concat(state["text"], F.when(given(c), F.substr(surrogate, state["next"], F.lit(1))).otherwise(c)).alias("text"),
+        (state["next"] + given(c).cast("int")).alias("next")), lambda state: state["text"])
+    return (F.when(kind.isin("phone", "card"), filled).when(kind == "account", F.upper(filled)).when((F.upper(shown) == shown) & (F.lower(shown) != shown), F.upper(surrogate))
             .when(kind.isin("email", "address"), surrogate).otherwise(F.initcap(surrogate)))
 
 

@@ -93,3 +93,15 @@ def test_a_name_has_one_surrogate_whatever_stands_beside_it(spark):
 def test_a_key_is_demanded(spark):
     with pytest.raises(ValueError, match="key"):
         replace_personal_data(spark.createDataFrame([(1, "a")], "doc_id long, text string"), "")
+
+
+def test_bank_accounts_keep_country_form_and_check_digits(spark):
+    # The account numbers are made up for the test.
+    texts = ["Pay DE89 3704 0044 0532 0130 00 or DE89370400440532013000.", "GB29NWBK60161331926819, not AB12 or TYPE AB12 CDEF"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
+    spaced, plain = re.fullmatch(r"Pay (DE\d\d(?: \d{4}){4} \d\d) or (DE\d{20})\.", got[0]).groups()
+    british, = re.fullmatch(r"(GB\d\d[A-Z]{4}\d{14}), not AB12 or TYPE AB12 CDEF", got[1]).groups()
+    assert spaced.replace(" ", "") == plain != "DE89370400440532013000" and british != "GB29NWBK60161331926819"
+    for number in (plain, british):
+        assert int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
