@@ -95,6 +95,31 @@ def test_csv_round_trip_keeps_text_exact(spark, scratch_dir):
     assert staged.error_category == "Wrong PIN,Insufficient Funds"
 
 
+def test_one_large_csv_file_is_read_by_several_tasks(spark, scratch_dir):
+    plain = _raw_transactions(spark).crossJoin(spark.range(300)).drop("id").withColumn("id", F.monotonically_increasing_id())
+    plain = plain.select(*RAW_TRANSACTIONS.fieldNames()).coalesce(1)
+    # Made up: one city holds a line break or a carriage return, so the lines no longer part the rows.
+    odd = {name: plain.withColumn("merchant_city", F.when(F.col("id") == 5, text).otherwise(F.col("merchant_city")))
+           for name, text in (("break", "New\nYork"), ("return", "New\rYork"))}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        for name, raw in {"plain": plain, **odd}.items():
+            path = os.path.join(scratch_dir, name)
+            write_csv_feed(raw, path)
+            back = read_csv_feed(spark, path, RAW_TRANSACTIONS)
+            assert (back.rdd.getNumPartitions() > 1) == (name == "plain")
+            assert back.exceptAll(raw).isEmpty() and back.count() == raw.count() == 300 * len(TXNS)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "parts")
+    write_csv_feed(_raw_transactions(spark).coalesce(1), path, rows_per_file=2)
+    assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 3
+    assert read_csv_feed(spark, path, RAW_TRANSACTIONS).count() == len(TXNS)
+
+
 def test_csv_header_is_bound_by_name(spark, scratch_dir):
     raw = _raw_transactions(spark)
     path = os.path.join(scratch_dir, "reordered")
