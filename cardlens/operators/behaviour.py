@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.functions.dealing import tasks_for
 from cardlens.functions.parsing import ratio
 from cardlens.operators.fact import star_join
 
@@ -99,10 +100,13 @@ def card_limit_utilisation(transactions: DataFrame, card_dim: DataFrame) -> Data
 
     Every card has a row, unused ones too. Repeated transactions count once.
     """
-    monthly = (transactions.select("transaction_id", "card_id", "amount", F.to_date("transaction_ts").alias("day"))
-               .dropDuplicates(["transaction_id"])
+    paid = transactions.select("transaction_id", "card_id", "amount", F.to_date("transaction_ts").alias("day"))
+    # Tasks sized by rows: one holds the months of its cards and the ids of its transactions in memory.
+    tasks = tasks_for(paid)
+    monthly = (paid.repartition(tasks, "transaction_id").dropDuplicates(["transaction_id"])
                .groupBy("card_id", _month_number(F.col("day")).alias("month"))
-               .agg(F.sum("amount").cast(VALUE).alias("value"), F.max("day").alias("last_day")))
+               .agg(F.sum("amount").cast(VALUE).alias("value"), F.max("day").alias("last_day"))
+               .repartition(tasks, "card_id"))
     card = ["card_id", "client_id", "card_type", "credit_limit"]
     used = (card_dim.select(*card).join(monthly, "card_id", "left").groupBy(*card)
             .agg(F.count("month").alias("active_months"),

@@ -1,7 +1,7 @@
 import pytest
 
 from cardlens.functions import dealing
-from cardlens.operators import quality
+from cardlens.operators import behaviour, quality
 
 
 @pytest.fixture(autouse=True)
@@ -31,3 +31,9 @@ def test_fanout_check_deals_out_both_tables(spark):
     labels = spark.createDataFrame([(i, False) for i in (1, 7, 7, 8, 8, 999, 999, None, None)], "transaction_id long, is_fraud boolean")
     found = quality.fact_fanout_check(_transactions(spark), labels)
     assert tuple(found.first()) == (202, 200, 2, 2) and _tasks(found) == [21]
+
+
+def test_card_limits_deal_out_transactions(spark):
+    cards = spark.createDataFrame([(0, 1, "Debit", None)], "card_id long, client_id long, card_type string, credit_limit decimal(12,2)")
+    found = behaviour.card_limit_utilisation(_transactions(spark).union(_transactions(spark)), cards)
+    assert found.first().peak_value == 67 * 5 and _tasks(found) == [40]
