@@ -14,7 +14,7 @@ ROWS_PER_TASK = 500_000
 
 
 def tasks_for(rows: DataFrame) -> int:
-    """How many tasks ``rows`` should be dealt to. They are counted, so they should come straight from stored tables."""
+    """How many tasks ``rows`` should be dealt to. They are counted, so they should be stored."""
     return max(-(-rows.count() // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.functions.dealing import dealt_by_key
 from cardlens.operators.measures import measure_parts, measure_projection
 from cardlens.session import work_root
 
@@ -16,10 +18,9 @@ def _visits(fact: DataFrame) -> DataFrame:
 
     What a stolen card did from its first fraud on doesn't count.
     """
-    # One row per card and merchant, before cards are compared with their first fraud.
-    pairs = fact.groupBy("card_id", "merchant_id").agg(
-        F.min("transaction_ts").alias("first_visit"), F.min(F.when(F.col("is_fraud"), F.col("transaction_ts"))).alias("fraud_at"))
-    first_fraud = pairs.groupBy("card_id").agg(F.min("fraud_at").alias("first_fraud")).where("first_fraud IS NOT NULL")
+    # Apart from each other, so that only fraud rows need the labels.
+    pairs = fact.groupBy("card_id", "merchant_id").agg(F.min("transaction_ts").alias("first_visit"))
+    first_fraud = fact.where("is_fraud").groupBy("card_id").agg(F.min("transaction_ts").alias("first_fraud")).where("first_fraud IS NOT NULL")
     return (pairs.join(first_fraud, "card_id", "left").where("first_fraud IS NULL OR first_visit < first_fraud")
             .select("card_id", "merchant_id", F.col("first_fraud").isNotNull().alias("stolen")))
 
@@ -35,18 +36,27 @@ def merchants_behind_stolen_cards(fact: DataFrame, rounds: int = 30, unseen_card
     Only visits of stolen cards take part in the rounds, and these are few.
     """
     work_root(fact.sparkSession)
-    visits = _visits(fact).checkpoint()
-    merchants = visits.groupBy("merchant_id").agg(F.count("*").alias("cards"), F.count_if("stolen").alias("stolen_cards"))
-    links = visits.where("stolen").join(merchants.select("merchant_id", "cards"), "merchant_id").select("card_id", "merchant_id", "cards").checkpoint()
+    visits = _visits(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    merchants = visits.groupBy("merchant_id").agg(F.count("*").alias("cards"), F.count_if("stolen").alias("stolen_cards")).checkpoint()
+    # Stored by card, the links stay where they are. Suspicions are stored too, so that
+    # Spark knows their size and sends them to the links while they are small.
+    links = dealt_by_key(visits.where("stolen AND merchant_id IS NOT NULL").select("card_id", "merchant_id"), "card_id").persist(StorageLevel.MEMORY_AND_DISK)
+    links.count()
+    visits.unpersist()
     of_card = Window.partitionBy("card_id")
-    blamed = links.withColumn("suspicion", F.lit(1.0))
+    blamed, stored = links.withColumn("suspicion", F.lit(1.0)), [links]
     for number in range(1, rounds + 1):
         shares = blamed.withColumn("share", F.col("suspicion") / F.sum("suspicion").over(of_card))
-        blame = shares.groupBy("merchant_id").agg(F.sum("share").alias("blame"), F.first("cards").alias("cards"))
+        blame = shares.groupBy("merchant_id").agg(F.sum("share").alias("blame")).join(merchants.select("merchant_id", "cards"), "merchant_id")
         blame = blame.select("merchant_id", "blame", (F.col("blame") / (F.col("cards") + unseen_cards)).alias("suspicion"))
-        if number % 5 == 0:
+        if number % 5 == 0 or number == rounds:
             blame = blame.checkpoint()
-        blamed = links.join(blame.select("merchant_id", "suspicion"), "merchant_id")
+        suspicions = blame.select("merchant_id", "suspicion").persist(StorageLevel.MEMORY_AND_DISK)
+        suspicions.count()
+        stored.append(suspicions)
+        blamed = links.join(suspicions, "merchant_id")
+    for table in stored:
+        table.unpersist()
     return (merchants.join(blame, "merchant_id", "left")
             .select("merchant_id", "cards", "stolen_cards", *(F.coalesce(c, F.lit(0.0)).alias(c) for c in ("blame", "suspicion"))))
 

@@ -1,7 +1,8 @@
 import os
 from collections import defaultdict
 
-from cardlens.operators.fraud_patterns import merchants_behind_stolen_cards
+from cardlens.operators.fact import fact_transactions
+from cardlens.operators.fraud_patterns import _visits, merchants_behind_stolen_cards
 from cardlens.plans.model import StarModel
 
 
@@ -46,3 +47,10 @@ def test_equals_splitting_blame_card_by_card(spark, data_root):
     found = merchants_behind_stolen_cards(fact).collect()
     assert {r.merchant_id: r.cards for r in found} == dict(cards) and len(found) == len(cards)
     assert all(abs(r.blame - blame[r.merchant_id]) < 1e-9 and abs(r.suspicion - suspicion[r.merchant_id]) < 1e-9 for r in found)
+
+
+def test_only_fraud_rows_are_joined_to_labels(spark, data_root):
+    m = StarModel(spark, os.path.join(data_root, "odd"))
+    plan = _visits(fact_transactions(m.transactions, m.labels))._jdf.queryExecution().optimizedPlan().toString()
+    # The one outer join left is that of all visits with the first fraud of each card.
+    assert plan.count("Join LeftOuter") == 1 and plan.count("Join Inner") == 1
