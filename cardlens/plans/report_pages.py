@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlens.functions.dealing import dealt_in_slices
 from cardlens.functions.parsing import ratio
 from cardlens.operators.measures import BASE_MEASURES, measure_parts, measure_projection, preaggregated_rows
 from cardlens.operators.reports import BANDS, segment_drillthrough
@@ -59,7 +60,10 @@ def refresh_pages(model: BuiltModel, out_dir: str) -> DataFrame:
     rows of all pages.
     """
     attributes = ["age_band", "income_band", "credit_band", "mcc_group", "card_brand", "card_type"]
-    rows = write_table(preaggregated_rows(model.fact, model.dims, attributes, ["channel"]), f"{out_dir}/page_rows")
+    # With a customer's rows side by side, few customers are in memory at a time.
+    fact = dealt_in_slices(model.fact, "client_id", "transaction_id", model.customer_value.select("client_id", "txn_count"))
+    rows = write_table(preaggregated_rows(fact, model.dims, attributes, ["channel", "_slice"]).drop("_slice"),
+                       f"{out_dir}/page_rows")
     customers = model.customer_value.join(model.dim_customer.select("client_id", *BANDS), "client_id", "left")
     pages = [write_table(report_page(rows, customers, age_band, by), f"{out_dir}/{page}")
              .select(F.lit(page).alias("page"), "*") for page, (age_band, by) in PAGES.items()]

@@ -1,7 +1,12 @@
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from cardlens.functions import dealing
 from cardlens.operators import behaviour, quality
+from cardlens.plans.model import StarModel
+from cardlens.plans.report_pages import refresh_pages
 
 
 @pytest.fixture(autouse=True)
@@ -37,3 +42,23 @@ def test_card_limits_deal_out_transactions(spark):
     cards = spark.createDataFrame([(0, 1, "Debit", None)], "card_id long, client_id long, card_type string, credit_limit decimal(12,2)")
     found = behaviour.card_limit_utilisation(_transactions(spark).union(_transactions(spark)), cards)
     assert found.first().peak_value == 67 * 5 and _tasks(found) == [40]
+
+
+def test_only_large_keys_are_cut_into_slices(spark):
+    # Made up: key 0 has half of the rows, 50 to 98 have two each and two rows have no key.
+    rows = spark.range(200).selectExpr("id", "CASE WHEN id < 100 THEN 0 WHEN id < 198 THEN id DIV 2 END AS key")
+    dealt = dealing.dealt_in_slices(rows, "key", "id", rows.where("key IS NOT NULL").groupBy("key").count())
+    assert dealt.drop("_slice").exceptAll(rows).isEmpty() and dealt.count() == 200 and dealt.rdd.getNumPartitions() == 20
+    slices = {r.key: r.n for r in dealt.groupBy("key").agg(F.count_distinct("_slice").alias("n")).collect()}
+    assert 5 < slices.pop(0) <= 10 and slices.pop(None) <= 2 and set(slices.values()) == {1}
+
+
+def test_report_pages_sum_few_customers_at_a_time(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 500)
+    model = StarModel(spark, os.path.join(data_root, "sf0.001"))
+    refresh_pages(model, str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "page_rows")).withColumn("file", F.input_file_name())
+    files = stored.groupBy("client_id").agg(F.count_distinct("file").alias("files"), F.sum("_p_txn_count").alias("size"))
+    assert files.where("size <= 500 AND files > 1").isEmpty()
+    assert stored.select("file").distinct().count() >= 4
+    assert files.agg(F.sum("size")).first()[0] == model.fact.count()
