@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlens.operators import dimensions, fact, quality, staging, summaries
 from cardlens.plans.jobs import write_table
 from cardlens.schemas import MODEL_TABLE_WIDTHS, RAW_FEEDS, SENSITIVE_COLUMNS
+from cardlens.session import reading_small_parts
 from cardlens.sources.builds import built_table, name_build
 from cardlens.sources.raw import read_feed
 
@@ -81,23 +82,24 @@ def rebuild_model(spark: SparkSession, data_dir: str, out_dir: str,
         spark, {k: model[k] for k in ("dim_customer", "dim_card", "dim_mcc", "dim_date")},
         expected_counts), checks)
 
-    model["fact_transactions"] = put(
-        "model", "fact_transactions",
-        fact.fact_transactions(stg["transactions"], stg["fraud_labels"]), "zstd")
-    dims = {"customer": model["dim_customer"], "card": model["dim_card"],
-            "mcc": model["dim_mcc"], "date": model["dim_date"]}
-    _check("fact_fanout_check", quality.fact_fanout_check(
-        stg["transactions"], stg["fraud_labels"], model["fact_transactions"]), checks)
-    _check("label_coverage", quality.label_coverage(model["fact_transactions"]), checks)
-    _check("fk_orphans", quality.fk_orphans(model["fact_transactions"], dims), checks)
-
-    model.update(put_all("model", {
-        "customer_value": summaries.customer_value(model["fact_transactions"], snapshot),
-        "monthly_trend": summaries.monthly_trend(model["fact_transactions"]),
-    }))
-    _check("summary_row_counts", quality.row_count_check(
-        spark, {k: model[k] for k in ("customer_value", "monthly_trend")}, expected_counts),
-        checks)
+    with reading_small_parts(spark):
+        model["fact_transactions"] = put(
+            "model", "fact_transactions",
+            fact.fact_transactions(stg["transactions"], stg["fraud_labels"]), "zstd")
+        dims = {"customer": model["dim_customer"], "card": model["dim_card"],
+                "mcc": model["dim_mcc"], "date": model["dim_date"]}
+        _check("fact_fanout_check", quality.fact_fanout_check(
+            stg["transactions"], stg["fraud_labels"], model["fact_transactions"]), checks)
+        _check("label_coverage", quality.label_coverage(model["fact_transactions"]), checks)
+        _check("fk_orphans", quality.fk_orphans(model["fact_transactions"], dims), checks)
+
+        model.update(put_all("model", {
+            "customer_value": summaries.customer_value(model["fact_transactions"], snapshot),
+            "monthly_trend": summaries.monthly_trend(model["fact_transactions"]),
+        }))
+        _check("summary_row_counts", quality.row_count_check(
+            spark, {k: model[k] for k in ("customer_value", "monthly_trend")}, expected_counts),
+            checks)
 
     for name, df in model.items():
         leaked = [c for c in df.columns if c in SENSITIVE_COLUMNS]
