@@ -3,7 +3,9 @@ built model agreeing with reports over the raw feeds."""
 
 import os
 
-from cardlens.operators import reports
+from cardlens import session
+from cardlens.operators import fact, reports
+from cardlens.plans import jobs
 from cardlens.plans.build import audit_exported_model, rebuild_model
 from cardlens.plans.model import BuiltModel, StarModel
 from cardlens.testing import rows_equal
@@ -94,3 +96,18 @@ def test_uncommitted_table_is_refused(spark, tmp_path):
     assert not is_complete(spark, out + "/model/dim_mcc")
     with pytest.raises(RuntimeError, match="incomplete"):
         audit_exported_model(spark, out)
+
+
+def test_the_label_join_reads_few_rows_per_task(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "SPLIT_BYTES", 20_000)
+    monkeypatch.setattr(jobs, "ROWS_PER_FILE", 500)
+    join, read = fact.fact_transactions, []
+
+    def watched(transactions, labels):
+        read.extend(transactions.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect())
+        return join(transactions, labels)
+
+    monkeypatch.setattr(fact, "fact_transactions", watched)
+    built = {r.table_name: r.row_count for r in rebuild_model(spark, os.path.join(data_root, "sf0.001"), str(tmp_path)).collect()}
+    assert max(read) <= 500 and sum(read) >= 3000
+    assert built["fact_transactions"] >= sum(read)
